@@ -50,6 +50,12 @@ class Judgement:
     records: DataFrame
     verdicts: DataFrame
     batch_cols: tuple[str, ...]
+    cached: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the cached typed records, if :func:`judge_batches` was asked to cache them."""
+        if self.cached is not None:
+            self.cached.unpersist()
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: tuple[str, ...], how: str = "inner") -> DataFrame:
@@ -109,13 +115,22 @@ def verdicts_of(typed: DataFrame, batch_cols: tuple[str, ...]) -> DataFrame:
     )
 
 
-def judge_batches(records: DataFrame, batch_cols: tuple[str, ...], extra_cols: tuple[str, ...] = ()) -> Judgement:
-    """Judge every batch of ``records`` (batch columns, ``seq``, ``trip_id``, ``fields``)."""
+def judge_batches(
+    records: DataFrame, batch_cols: tuple[str, ...], extra_cols: tuple[str, ...] = (), cache: bool = False
+) -> Judgement:
+    """Judge every batch of ``records`` (batch columns, ``seq``, ``trip_id``, ``fields``).
+
+    With ``cache``, the typed records are persisted so that several outputs of
+    one judgement (table rows, archive, report) share a single computation;
+    call :meth:`Judgement.release` afterwards.
+    """
     batch_cols = tuple(batch_cols)
     typed = type_records(records, batch_cols, extra_cols)
+    if cache:
+        typed = typed.persist()
     verdicts = verdicts_of(typed, batch_cols)
     joined = _null_safe_join(typed, verdicts.select(*batch_cols, "accepted", "first_rule"), batch_cols)
-    return Judgement(records=joined, verdicts=verdicts, batch_cols=batch_cols)
+    return Judgement(records=joined, verdicts=verdicts, batch_cols=batch_cols, cached=typed if cache else None)
 
 
 def kept_records(j: Judgement) -> DataFrame:

@@ -86,13 +86,27 @@ def parse_html(body: Column) -> Column:
     return F.struct(tables.alias("tables"), headings.alias("headings"))
 
 
-def judge_tables(doc: Column) -> Column:
-    """Per table: pairing, verdict, page-error reason and the extracted record."""
-    tokens = F.transform(doc["headings"], lambda h: h["token"])
+def judge_tables(tables: Column, tokens: Column) -> Column:
+    """Per table: pairing, verdict, page-error reason and the extracted record.
+
+    ``tokens`` must be a materialised column (the heading tokens of the page),
+    so pairing a table with its heading is a constant-time lookup.
+    """
+    paired = F.transform(
+        tables,
+        lambda t: F.struct(
+            t["table_index"].alias("table_index"),
+            t["n_rows"].alias("n_rows"),
+            t["headers"].alias("headers"),
+            F.when(t["n_rows"] >= 2, t["cells"]).alias("cells"),
+            F.get(tokens, t["table_index"]).alias("trip_token"),
+        ),
+    )
 
     def one(t: Column) -> Column:
-        token = F.get(tokens, t["table_index"])
-        cells = F.when(t["n_rows"] >= 2, t["cells"])
+        token = t["trip_token"]
+        cells = t["cells"]
+        has_cells = F.coalesce(F.size(cells) > 0, F.lit(False))
         verdict = (
             F.when(token.isNull() | ~token.rlike(INTEGER_TOKEN_RE), F.lit("error"))
             .when(token.rlike(NON_POSITIVE_TOKEN_RE), F.lit("skip"))
@@ -100,11 +114,10 @@ def judge_tables(doc: Column) -> Column:
         )
         reason = (
             F.when(token.isNull(), F.lit("no_heading"))
-            .when(verdict == "error", F.lit("bad_trip_id"))
-            .when((verdict == "keep") & (t["n_rows"] < 2), F.lit("no_data_row"))
+            .when(~token.rlike(INTEGER_TOKEN_RE), F.lit("bad_trip_id"))
+            .when(~token.rlike(NON_POSITIVE_TOKEN_RE) & (t["n_rows"] < 2), F.lit("no_data_row"))
         )
-        zipped = F.when(token.isNotNull() & (F.size(cells) > 0), _zip_fields(t["headers"], cells, token))
-        record = F.when((verdict == "keep") & (F.size(cells) > 0), zipped)
+        zipped = F.when(token.isNotNull() & has_cells, _zip_fields(t["headers"], cells, token))
         return F.struct(
             t["table_index"].alias("table_index"),
             t["n_rows"].alias("n_rows"),
@@ -114,32 +127,40 @@ def judge_tables(doc: Column) -> Column:
             verdict.alias("verdict"),
             reason.alias("reason"),
             zipped.alias("zipped"),
-            record.alias("record"),
         )
 
-    return F.transform(doc["tables"], one)
+    return F.transform(paired, one)
 
 
 def with_doc(pages: DataFrame) -> DataFrame:
-    """Add the parsed ``doc`` and judged ``tables`` columns; drop the body afterwards."""
-    parsed = pages.withColumn("doc", parse_html(F.col("body")))
-    return parsed.withColumn("tables", judge_tables(F.col("doc")))
-
+    """Add the parsed ``doc``, heading ``tokens`` and judged ``tables`` columns.
 
-def page_outcome(tables: Column) -> Column:
-    """Struct of a page's extraction result: ``error`` (first failing table) and ``records``."""
-    errors = F.filter(tables, lambda t: t["reason"].isNotNull())
-    first_error = F.get(errors, 0)
-    records = F.transform(
-        F.filter(tables, lambda t: t["record"].isNotNull()),
-        lambda t: F.struct(
-            t["table_index"].alias("seq"), t["trip_token"].alias("trip_id"), t["record"].alias("fields")
+    Each step is its own projection over a materialised column, so the page is
+    parsed once and the per-table work is linear in the number of tables.
+    """
+    parsed = pages.withColumn("doc", parse_html(F.col("body")))
+    parsed = parsed.withColumn("tokens", F.transform(F.col("doc.headings"), lambda h: h["token"]))
+    return parsed.withColumn("tables", judge_tables(F.col("doc.tables"), F.col("tokens")))
+
+
+def _with_outcome(parsed: DataFrame) -> DataFrame:
+    """Add ``error_table``, ``error_reason`` and ``records`` from judged tables."""
+    tables = F.col("tables")
+    staged = parsed.withColumn("errors", F.filter(tables, lambda t: t["reason"].isNotNull())).withColumn(
+        "kept",
+        F.transform(
+            F.filter(tables, lambda t: (t["verdict"] == "keep") & t["zipped"].isNotNull()),
+            lambda t: F.struct(
+                t["table_index"].alias("seq"), t["trip_token"].alias("trip_id"), t["zipped"].alias("fields")
+            ),
         ),
     )
-    return F.struct(
-        first_error["table_index"].alias("error_table"),
-        first_error["reason"].alias("error_reason"),
-        F.filter(records, lambda r: F.size(errors) == 0).alias("records"),
+    no_error = F.size("errors") == 0
+    return staged.select(
+        "*",
+        F.get(F.col("errors"), 0)["table_index"].alias("error_table"),
+        F.get(F.col("errors"), 0)["reason"].alias("error_reason"),
+        F.slice("kept", 1, F.when(no_error, F.size("kept")).otherwise(F.lit(0))).alias("records"),
     )
 
 
@@ -247,8 +268,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     ``error_reason`` and ``records`` (``seq``, ``trip_id``, ``fields``).
     """
     keep = [c for c in pages.columns if c != "body"]
-    parsed = with_doc(pages)
-    return parsed.select(*keep, page_outcome(F.col("tables")).alias("out")).select(*keep, "out.*")
+    out = _with_outcome(with_doc(pages))
+    return out.select(*keep, "error_table", "error_reason", "records")
 
 
 def page_records(pages: DataFrame, screened: bool = False) -> DataFrame:

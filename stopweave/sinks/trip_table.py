@@ -33,7 +33,7 @@ LEDGER_SCHEMA = T.StructType(
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -51,7 +51,7 @@ class TripTable:
         self.ledger_path = f"{self.root}/ledger"
 
     def ledger(self) -> DataFrame:
-        if not _exists(self.spark, self.ledger_path):
+        if not path_exists(self.spark, self.ledger_path):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
 
@@ -61,7 +61,7 @@ class TripTable:
     def read(self) -> DataFrame:
         """Committed rows (without the bookkeeping columns)."""
         cols = [f.name for f in self.schema.fields]
-        if not _exists(self.spark, self.rows_path):
+        if not path_exists(self.spark, self.rows_path):
             return self.spark.createDataFrame([], self.schema)
         full = T.StructType([*self.schema.fields, T.StructField("batch_id", T.StringType()), T.StructField("load_id", T.StringType())])
         rows = self.spark.read.schema(full).parquet(self.rows_path)
@@ -78,7 +78,7 @@ class TripTable:
             .parquet(self.rows_path)
         )
         part = f"{self.rows_path}/load_id={load_id}"
-        if not _exists(self.spark, part):
+        if not path_exists(self.spark, part):
             return
         written = (
             self.spark.read.parquet(part)

@@ -59,9 +59,23 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work (HTML and JSON parsing) every core.
+
+    A small input can arrive as a single file split and so as one task. When
+    the scan has fewer partitions than the session's default parallelism, rows
+    are dealt round-robin over that many partitions; on a cluster reading many
+    splits this is a no-op and nothing is shuffled.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name)))
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
