@@ -19,6 +19,7 @@ from ..sources import landing as L
 from ..sources.messages import decode_messages, message_records
 from ..sources.tables import landing_files, messages, read_table_stream
 from ..streaming import loader as SL
+from ..streaming.monitor import read_rates, start_rate_monitor
 
 # Relative standard deviation of the approximate distinct counts.
 DISTINCT_RSD = 0.01
@@ -178,3 +179,12 @@ def stream_batch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_archive_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SL.read_archive(spark, run_stream_loader(spark, tables_dir))
+
+
+def message_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per received minute: deliveries, distinct message IDs and payload bytes (streaming)."""
+    prepare(spark)
+    root = run_dir(spark, "message_rate")
+    source = read_table_stream(spark, tables_dir, "stop_messages")
+    start_rate_monitor(source, root, drain=True).awaitTermination()
+    return read_rates(spark, root)
