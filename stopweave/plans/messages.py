@@ -27,6 +27,37 @@ DISTINCT_RSD = 0.01
 PERCENTILE_ACCURACY = 10_000
 
 
+# DuckDB SQL for the delivery-level reports.
+HOT_VEHICLE_SHARE_SQL = """
+SELECT key, count(*) AS deliveries, count(*) / (SELECT count(*) FROM stop_messages) AS share
+FROM stop_messages GROUP BY key
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM stop_messages)
+"""
+
+REDELIVERED_MESSAGES_SQL = """
+SELECT message_id, count(*) AS deliveries, min(received_at) AS first_received, max(received_at) AS last_received,
+       count(DISTINCT epoch_us(received_at) // 20000000) AS batches
+FROM stop_messages GROUP BY message_id HAVING count(*) >= 2
+"""
+
+LATE_MESSAGES_SQL = """
+SELECT delivery_id, message_id,
+       CAST(timezone('America/Los_Angeles', published_at) AS DATE) AS published_date,
+       CAST(timezone('America/Los_Angeles', received_at) AS DATE) AS received_date,
+       (epoch_us(received_at) - epoch_us(published_at)) / 1e6 AS delay_seconds
+FROM stop_messages
+WHERE CAST(timezone('America/Los_Angeles', received_at) AS DATE)
+    > CAST(timezone('America/Los_Angeles', published_at) AS DATE)
+"""
+
+MESSAGE_RATE_PER_MINUTE_SQL = """
+SELECT make_timestamp((epoch_us(received_at) // 60000000) * 60000000) AS minute_start,
+       count(*) AS deliveries, count(DISTINCT message_id) AS distinct_messages,
+       sum(octet_length(value)) AS payload_bytes
+FROM stop_messages GROUP BY 1
+"""
+
+
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return messages(spark, tables_dir)

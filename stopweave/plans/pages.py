@@ -9,16 +9,49 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.time import local_date
+from ..operators import batches as B
 from ..operators import pages as P
 from ..session import prepare, run_dir
 from ..sinks.landing_area import read_landing, write_landing
+from ..sinks.trip_table import TripTable
 from ..sources.tables import pages as read_pages
 from ..sources.tables import roster as read_roster
 from ..sources.roster import scan_roster
 
 
+# DuckDB SQL for the screens, the service date and the request outcomes.
+RESPONSE_FILTER_STRICT_SQL = """
+SELECT page_id, vehicle_id FROM stop_pages WHERE status = 200
+"""
+
+RESPONSE_FILTER_LENIENT_SQL = r"""
+SELECT page_id, vehicle_id, status FROM stop_pages
+WHERE status IS NOT NULL AND status <> 404 AND body IS NOT NULL
+  AND regexp_matches(body, '[^\x{09}-\x{0D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]')
+  AND regexp_matches(body, '(?i)<table[\s>/]')
+"""
+
+SERVICE_DATE_SQL = """
+SELECT page_id, CAST(timezone('America/Los_Angeles', requested_at) AS DATE) AS service_date FROM stop_pages
+"""
+
+FETCH_STATUS_DAILY_SQL = r"""
+SELECT CAST(timezone('America/Los_Angeles', requested_at) AS DATE) AS service_date,
+       CASE WHEN status IS NULL THEN 'no_response'
+            WHEN status = 404 THEN 'not_found'
+            WHEN status BETWEEN 500 AND 599 THEN 'server_error'
+            WHEN status <> 200 THEN 'other_status'
+            WHEN body IS NULL OR NOT regexp_matches(body, '[^\x{09}-\x{0D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]') THEN 'empty'
+            WHEN NOT regexp_matches(body, '(?i)<table[\s>/]') THEN 'no_table'
+            ELSE 'tables' END AS outcome,
+       count(*) AS pages
+FROM stop_pages GROUP BY ALL
+"""
+
+
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return read_pages(spark, tables_dir)
@@ -213,3 +246,47 @@ def roster_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("ok_requests", F.lit(0)).cast("bigint").alias("ok_requests"),
         F.coalesce("record_days", F.lit(0)).cast("bigint").alias("record_days"),
     )
+
+
+COLLECTED_TRIP_SCHEMA = T.StructType(
+    [
+        T.StructField("service_date", T.DateType()),
+        T.StructField("batch_vehicle", T.StringType()),
+        T.StructField("trip_id", T.LongType()),
+        T.StructField("route_id", T.LongType()),
+        T.StructField("vehicle_id", T.LongType()),
+        T.StructField("service_key", T.StringType()),
+        T.StructField("direction", T.StringType()),
+    ]
+)
+
+
+def collect_and_load(pages: DataFrame, root: str) -> DataFrame:
+    """Collect pages into the landing area, then load each (service_date, vehicle) set as a batch.
+
+    Writes ``landing`` (partitioned records), ``trip`` (accepted batches, atomic
+    and replay-safe) and, after the table write, ``archive`` (the loaded
+    batches' raw records); returns the trip table.
+    """
+    spark = pages.sparkSession
+    write_landing(collected_records(pages), f"{root}/landing")
+    landed = read_landing(spark, f"{root}/landing").withColumnRenamed("vehicle_id", "batch_vehicle")
+    judged = B.judge_batches(landed, ("service_date", "batch_vehicle"), cache=True)
+    try:
+        batch_id = F.concat_ws("/", F.col("service_date").cast("string"), F.col("batch_vehicle"))
+        rows = B.trip_rows(judged).withColumn("batch", batch_id)
+        table = TripTable(spark, f"{root}/trip", COLLECTED_TRIP_SCHEMA)
+        load_id = table.append_new_batches(rows, "batch")
+        loaded = table.loaded_batches(load_id)
+        archive = landed.withColumn("batch", batch_id).join(loaded, F.col("batch") == F.col("batch_id"), "left_semi")
+        archive.drop("batch").withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy(
+            "load_id"
+        ).json(f"{root}/archive")
+    finally:
+        judged.release()
+    return table.read()
+
+
+def collect_and_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End-to-end batch flow from stored pages to trip rows, one batch per date and vehicle."""
+    return collect_and_load(_pages(spark, tables_dir), run_dir(spark, "collect_and_backfill"))
