@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import EXPECTED_HEADERS
+from ..functions.frames import keep_rows
 from ..functions.text import html_text, last_token
 
 # Element patterns. Tag names are matched in any case, with or without
@@ -44,19 +45,26 @@ NON_POSITIVE_TOKEN_RE = r"^\s*(-[0-9]+|[+-]?0+)\s*$"
 
 
 def _zip_fields(headers: Column, cells: Column, token: Column) -> Column:
-    """Header-to-cell map cut to the shorter list; later repeats win; ``trip_id`` is the token."""
+    """Header-to-cell map cut to the shorter list; later repeats win; ``trip_id`` is the token.
+
+    Headers are almost always distinct, and then the map is built natively from
+    the two arrays. Only a table with a repeated header takes the slower path
+    that drops every position whose name appears again later.
+    """
     n = F.least(F.size(headers), F.size(cells))
-    pairs = F.transform(
-        F.slice(headers, 1, n),
-        lambda h, j: F.struct(h.alias("key"), F.get(cells, j).alias("value"), j.alias("pos")),
+    names = F.slice(headers, 1, n)
+    values = F.slice(cells, 1, n)
+    distinct = F.map_from_arrays(names, values)
+    last_wins = F.map_from_entries(
+        F.filter(
+            F.arrays_zip(names.alias("key"), values.alias("value")),
+            lambda e, j: F.array_position(F.slice(headers, j + 2, n), e["key"]) == 0,
+        )
     )
-    last_wins = F.filter(
-        pairs,
-        lambda p: (p["key"] != F.lit("trip_id"))
-        & ~F.exists(pairs, lambda q: (q["key"] == p["key"]) & (q["pos"] > p["pos"])),
+    zipped = F.when(F.size(F.array_distinct(names)) == n, distinct).otherwise(last_wins)
+    return F.map_concat(
+        F.map_filter(zipped, lambda k, v: k != F.lit("trip_id")), F.create_map(F.lit("trip_id"), token)
     )
-    entries = F.transform(last_wins, lambda p: F.struct(p["key"].alias("key"), p["value"].alias("value")))
-    return F.map_concat(F.map_from_entries(entries), F.create_map(F.lit("trip_id"), token))
 
 
 def parse_html(body: Column) -> Column:
@@ -200,11 +208,14 @@ def fetch_outcome(status: Column, body: Column) -> Column:
 # ---------------------------------------------------------------- per-table views
 
 
+def _explode_tables(parsed: DataFrame, *keep: str) -> DataFrame:
+    exploded = parsed.select(*keep, F.explode_outer("tables").alias("t"))
+    return exploded.where(F.col("t").isNotNull()).select(*keep, "t.*")
+
+
 def _tables(pages: DataFrame) -> DataFrame:
     parsed = with_doc(ok_pages(pages).where(F.col("body").isNotNull()))
-    return parsed.select("page_id", "vehicle_id", F.posexplode("tables").alias("pos", "t")).select(
-        "page_id", "vehicle_id", "t.*"
-    )
+    return _explode_tables(parsed, "page_id", "vehicle_id")
 
 
 def html_tables(pages: DataFrame) -> DataFrame:
@@ -239,7 +250,8 @@ def zip_record(pages: DataFrame) -> DataFrame:
 
 def heading_trip_ids(pages: DataFrame) -> DataFrame:
     docs = ok_pages(pages).where(F.col("body").isNotNull()).select("page_id", parse_html(F.col("body"))["headings"].alias("h"))
-    return docs.select("page_id", F.posexplode("h").alias("heading_index", "x")).select(
+    exploded = docs.select("page_id", F.posexplode_outer("h").alias("heading_index", "x"))
+    return exploded.where(F.col("x").isNotNull()).select(
         "page_id", F.col("heading_index").cast("int"), F.col("x.text").alias("text"), F.col("x.token").alias("trip_token")
     )
 
@@ -276,15 +288,14 @@ def page_records(pages: DataFrame, screened: bool = False) -> DataFrame:
     """One row per extracted record of each status-200 page without page errors."""
     src = pages if screened else ok_pages(pages)
     out = extract_pages(src.where(F.col("body").isNotNull()))
-    return out.select(
-        *[c for c in out.columns if c not in ("error_table", "error_reason", "records")],
-        F.explode("records").alias("r"),
-    ).select(*[c for c in out.columns if c not in ("error_table", "error_reason", "records")], "r.*")
+    keep = [c for c in out.columns if c not in ("error_table", "error_reason", "records")]
+    exploded = out.select(*keep, F.explode_outer("records").alias("r"))
+    return exploded.where(F.col("r").isNotNull()).select(*keep, "r.*")
 
 
 def page_errors(pages: DataFrame) -> DataFrame:
     out = extract_pages(ok_pages(pages).where(F.col("body").isNotNull()))
-    return out.where(F.col("error_reason").isNotNull()).select(
+    return keep_rows(out, F.col("error_reason").isNotNull()).select(
         "page_id", "vehicle_id", F.col("error_table").cast("int").alias("table_index"), F.col("error_reason").alias("reason")
     )
 

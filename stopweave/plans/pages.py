@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.frames import keep_rows
 from ..functions.time import local_date
 from ..operators import batches as B
 from ..operators import pages as P
@@ -115,15 +116,17 @@ def service_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- collector
 
 
-def collected_records(pages: DataFrame) -> DataFrame:
+def collected_records(pages: DataFrame, extracted: bool = False) -> DataFrame:
     """Landing records per (service_date, vehicle_id): those of the latest page with records.
 
     Pages are extracted narrowly; only each page's small record array (never
     its body) is shuffled, through a ``max_by`` aggregate that combines
     map-side, so a vehicle requested many times a day costs one row per task.
+    ``extracted`` says ``pages`` is already the output of ``extract_pages``.
     """
-    extracted = P.extract_pages(P.ok_pages(pages).where(F.col("body").isNotNull()))
-    with_records = extracted.where(F.size("records") > 0).select(
+    if not extracted:
+        pages = P.extract_pages(P.ok_pages(pages).where(F.col("body").isNotNull()))
+    with_records = keep_rows(pages, F.size("records") > 0).select(
         local_date(F.col("requested_at")).alias("service_date"),
         "vehicle_id",
         "records",
@@ -141,16 +144,22 @@ def collect(pages: DataFrame, landing_path: str, report_path: str | None = None)
     With ``report_path``, also writes ``page_errors`` (one row per lost page)
     and ``vehicle_records`` (records written per service date and vehicle).
     """
-    records = collected_records(pages)
-    write_landing(records, landing_path)
-    if report_path:
-        P.page_errors(pages).write.mode("overwrite").parquet(f"{report_path}/page_errors")
-        (
-            records.groupBy("service_date", "vehicle_id")
-            .agg(F.count(F.lit(1)).alias("records"))
-            .write.mode("overwrite")
-            .parquet(f"{report_path}/vehicle_records")
-        )
+    extracted = P.extract_pages(P.ok_pages(pages).where(F.col("body").isNotNull())).persist()
+    try:
+        records = collected_records(extracted, extracted=True)
+        write_landing(records, landing_path)
+        if report_path:
+            keep_rows(extracted, F.col("error_reason").isNotNull()).select(
+                "page_id", "vehicle_id", F.col("error_table").alias("table_index"), F.col("error_reason").alias("reason")
+            ).write.mode("overwrite").parquet(f"{report_path}/page_errors")
+            (
+                records.groupBy("service_date", "vehicle_id")
+                .agg(F.count(F.lit(1)).alias("records"))
+                .write.mode("overwrite")
+                .parquet(f"{report_path}/vehicle_records")
+            )
+    finally:
+        extracted.unpersist()
 
 
 def collect_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,7 +179,7 @@ def replay_collector_runs(pages: DataFrame, landing_path: str) -> None:
     per page rank (a handful), each a distributed write.
     """
     extracted = P.extract_pages(P.ok_pages(pages).where(F.col("body").isNotNull()))
-    ranked = extracted.where(F.size("records") > 0).select(
+    ranked = keep_rows(extracted, F.size("records") > 0).select(
         local_date(F.col("requested_at")).alias("service_date"),
         "vehicle_id",
         "requested_at",

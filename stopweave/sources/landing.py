@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.frames import explode_kept, keep_rows
 from ..functions.json import json_shape
 
 # Landing paths look like bus_data/<YYYY-MM-DD>/<vehicle>.json.
@@ -49,15 +50,13 @@ def readable_files(files: DataFrame) -> DataFrame:
     """Readable '.json' files with their decoded ``records`` array (may be empty)."""
     keep = [c for c in files.columns if c != "content"]
     classified = classify_files(files)
-    return classified.where(F.col("reason").isNull()).select(*keep, F.col("shape.array").alias("records"))
+    return keep_rows(classified, F.col("reason").isNull()).select(*keep, F.col("shape.array").alias("records"))
 
 
 def scan_landing(files: DataFrame, keep_columns: tuple[str, ...] = ()) -> DataFrame:
     """One row per record of every readable file: ``path, seq, trip_id, fields``."""
     readable = readable_files(files)
-    exploded = readable.select(
-        "path", *keep_columns, F.posexplode("records").alias("seq", "fields")
-    )
+    exploded = explode_kept(readable, "records", "fields", "path", *keep_columns, position="seq")
     return exploded.select(
         "path",
         *keep_columns,
@@ -69,12 +68,12 @@ def scan_landing(files: DataFrame, keep_columns: tuple[str, ...] = ()) -> DataFr
 
 def bad_files(files: DataFrame) -> DataFrame:
     """Every landing row that is not a readable '.json' file, with the reason."""
-    return classify_files(files).where(F.col("reason").isNotNull()).select("path", "size_bytes", "reason")
+    return keep_rows(classify_files(files), F.col("reason").isNotNull()).select("path", "size_bytes", "reason")
 
 
 def empty_batches(files: DataFrame) -> DataFrame:
     """Readable '.json' files holding an empty array: batches that must write nothing."""
-    return readable_files(files).where(F.size("records") == 0).select("path")
+    return keep_rows(readable_files(files), F.size("records") == 0).select("path")
 
 
 def path_service_date(path: Column) -> Column:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.frames import keep_rows
 from ..functions.json import json_shape
 
 
@@ -36,7 +37,7 @@ def decode_messages(deliveries: DataFrame) -> DataFrame:
 
 def message_records(decoded: DataFrame, *keep: str) -> DataFrame:
     """Decoded deliveries as loader records: ``seq`` is the delivery ID."""
-    return decoded.where("ok").select(
+    return keep_rows(decoded, F.col("ok")).select(
         *keep,
         F.col("delivery_id").alias("seq"),
         F.try_element_at("fields", F.lit("trip_id")).alias("trip_id"),
