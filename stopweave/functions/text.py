@@ -1,5 +1,7 @@
 """String helpers that stay inside the JVM (no Python UDFs)."""
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,17 +9,10 @@ from pyspark.sql import functions as F
 # byte-order mark does not, since it is not a White_Space character).
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
-# Named character references decoded in cell and heading text, as
-# (entity, replacement). "&amp;" is decoded last so "&amp;lt;" stays "&lt;".
-HTML_ENTITIES = (
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&#39;", "'"),
-    ("&apos;", "'"),
-    ("&nbsp;", "\u00a0"),
-    ("&amp;", "&"),
-)
+# Named character references: the HTML 4 entity set of the standard library, plus "apos".
+HTML_ENTITIES = tuple(sorted({**name2codepoint, "apos": 0x27}.items()))
+
+_REFERENCE = r"^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
 
 
 def ustrip(col: Column) -> Column:
@@ -30,12 +25,34 @@ def strip_tags(col: Column) -> Column:
     return F.regexp_replace(col, r"<[^>]*>", "")
 
 
+def _code_point(hex_digits: Column) -> Column:
+    """The character with the given hexadecimal code point (via its UTF-32 bytes)."""
+    return F.decode(F.unhex(F.lpad(hex_digits, 8, "0")), "UTF-32")
+
+
 def decode_entities(col: Column) -> Column:
-    """Decode the common named HTML character references."""
-    out = col
-    for entity, text in HTML_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(text))
-    return out
+    """Decode character references: the names above and decimal or hex numeric ones.
+
+    The text is split at every ``&`` and each piece decoded once, left to
+    right, so ``&amp;lt;`` becomes ``&lt;`` and not ``<``. Unknown names stay
+    as written. Text without ``&`` skips the work.
+    """
+    names = F.create_map(*[F.lit(x) for name, code in HTML_ENTITIES for x in (name, chr(code))])
+
+    def piece(p: Column, i: Column) -> Column:
+        ref = F.regexp_extract(p, _REFERENCE, 1)
+        rest = F.substring(p, F.length(ref) + 2, 1 << 30)
+        decimal = ref.startswith("#") & ~F.lower(ref).startswith("#x")
+        text = (
+            F.when(F.lower(ref).startswith("#x"), _code_point(F.upper(F.substring(ref, 3, 16))))
+            .when(decimal, _code_point(F.hex(F.substring(ref, 2, 16).cast("bigint"))))
+            .otherwise(F.try_element_at(names, ref))
+        )
+        decoded = F.when((ref != "") & text.isNotNull(), F.concat(text, rest)).otherwise(F.concat(F.lit("&"), p))
+        return F.when(i == 0, p).otherwise(decoded)
+
+    slow = F.array_join(F.transform(F.split(col, "&"), piece), "")
+    return F.when(F.instr(col, "&") > 0, slow).otherwise(col)
 
 
 def html_text(col: Column) -> Column:

@@ -7,6 +7,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from stopweave.operators import batches as B
 from stopweave.operators import pages as P
@@ -271,3 +272,25 @@ def test_partitioning_does_not_change_results(spark):
         tuple(r) for r in B.trip_rows(B.judge_batches(L.scan_landing(files.repartition(5)), ("path",))).collect()
     )
     assert base == spread and len(base) == 12 * 7
+
+
+@pytest.mark.parametrize(
+    "raw,text",
+    [
+        ("A &amp; B", "A & B"),
+        ("&amp;lt;b&amp;gt;", "&lt;b&gt;"),
+        ("&#65;&#x42;&#X43;", "ABC"),
+        ("&#233;t&eacute;", "été"),
+        ("x &unknown; y", "x &unknown; y"),
+        ("a&b", "a&b"),
+        ("&nbsp;7&nbsp;", "7"),
+        ("<b>14</b> <i>x</i>", "14 x"),
+    ],
+)
+def test_cell_text_matches_standard_unescape(spark, raw, text):
+    import html
+
+    from stopweave.functions.text import html_text
+
+    got = spark.createDataFrame([(raw,)], "s string").select(html_text(F.col("s"))).first()[0]
+    assert got == text == html.unescape(__import__("re").sub("<[^>]*>", "", raw)).strip()
