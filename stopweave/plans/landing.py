@@ -275,3 +275,27 @@ def landing_to_ndjson_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         "fields",
     ).where(F.col("service_date").isNotNull() & F.col("vehicle_id").isNotNull())
 
+
+
+def vehicle_number_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept landing records whose vehicle_number is not the vehicle their file is named for.
+
+    Names and numbers compare as numbers ('0176' matches '176'); records whose
+    vehicle_number does not parse are left to the validation rules. A mismatch
+    points at a vehicle swap or a page filed under the wrong vehicle, which the
+    loader would load under the record's number.
+    """
+    kept = B.kept_records(judged(spark, tables_dir))
+    file_vehicle = L.path_vehicle(F.col("path"))
+    named = kept.select(
+        "path",
+        "seq",
+        "trip_id",
+        file_vehicle.alias("file_vehicle"),
+        F.col("typed.vehicle_number").alias("vehicle_number"),
+        "accepted",
+    )
+    file_number = F.col("file_vehicle").try_cast("bigint")
+    return named.where(
+        file_number.isNotNull() & F.col("vehicle_number").isNotNull() & (file_number != F.col("vehicle_number"))
+    )

@@ -146,3 +146,21 @@ def test_typed_id_collisions(spark, tables_dir):
                 want[(path, tid)] = sorted(ids)
     got = {(r.path, r.trip_id): list(r.raw_ids) for r in landing.typed_id_collisions(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_vehicle_number_mismatch(spark, tables_dir):
+    import re
+
+    want = set()
+    for path, (reason, records) in _files(tables_dir).items():
+        if reason or not records:
+            continue
+        m = re.search(r"bus_data/\d{4}-\d{2}-\d{2}/([^/]+)\.json$", path)
+        if not m or not re.fullmatch(r"[+-]?\d+", m.group(1)):
+            continue
+        for seq, fields in model.judge(list(enumerate(records)))["kept"]:
+            number = model.number(fields.get("vehicle_number"), True)
+            if number is not None and number != int(m.group(1)):
+                want.add((path, seq, number))
+    got = {(r.path, r.seq, r.vehicle_number) for r in landing.vehicle_number_mismatch(spark, tables_dir).collect()}
+    assert got == want
