@@ -35,7 +35,7 @@ def decode_entities(col: Column) -> Column:
 
     The text is split at every ``&`` and each piece decoded once, left to
     right, so ``&amp;lt;`` becomes ``&lt;`` and not ``<``. Unknown names stay
-    as written. Text without ``&`` skips the work.
+    as written.
     """
     names = F.create_map(*[F.lit(x) for name, code in HTML_ENTITIES for x in (name, chr(code))])
 
@@ -51,13 +51,18 @@ def decode_entities(col: Column) -> Column:
         decoded = F.when((ref != "") & text.isNotNull(), F.concat(text, rest)).otherwise(F.concat(F.lit("&"), p))
         return F.when(i == 0, p).otherwise(decoded)
 
-    slow = F.array_join(F.transform(F.split(col, "&"), piece), "")
-    return F.when(F.instr(col, "&") > 0, slow).otherwise(col)
+    return F.array_join(F.transform(F.split(col, "&"), piece), "")
 
 
 def html_text(col: Column) -> Column:
-    """Text content of an HTML fragment: tags removed, entities decoded, stripped."""
-    return ustrip(decode_entities(strip_tags(col)))
+    """Text content of an HTML fragment: tags removed, references decoded, stripped.
+
+    Most cells hold neither markup nor references, so each step runs only when
+    its marker character is present.
+    """
+    tagless = F.when(F.instr(col, "<") > 0, strip_tags(col)).otherwise(col)
+    decoded = F.when(F.instr(col, "&") > 0, decode_entities(tagless)).otherwise(tagless)
+    return ustrip(decoded)
 
 
 def last_token(col: Column) -> Column:

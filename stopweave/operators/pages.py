@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ..config import EXPECTED_HEADERS
 from ..functions.frames import keep_rows
+from .html_fallback import is_irregular, parse_html_fallback
 from ..functions.text import html_text, last_token
 
 # Element patterns. Tag names are matched in any case, with or without
@@ -97,17 +98,19 @@ def parse_html(body: Column) -> Column:
 def judge_tables(tables: Column, tokens: Column) -> Column:
     """Per table: pairing, verdict, page-error reason and the extracted record.
 
-    ``tokens`` must be a materialised column (the heading tokens of the page),
-    so pairing a table with its heading is a constant-time lookup.
+    Tables are zipped with the heading tokens by position before the per-table
+    lambda, so the token array is evaluated once per page whatever shape the
+    optimizer gives the plan; spare headings fall away with the zip.
     """
+    zipped = F.arrays_zip(tables.alias("t"), tokens.alias("token"))
     paired = F.transform(
-        tables,
-        lambda t: F.struct(
-            t["table_index"].alias("table_index"),
-            t["n_rows"].alias("n_rows"),
-            t["headers"].alias("headers"),
-            F.when(t["n_rows"] >= 2, t["cells"]).alias("cells"),
-            F.get(tokens, t["table_index"]).alias("trip_token"),
+        F.filter(zipped, lambda z: z["t"].isNotNull()),
+        lambda z: F.struct(
+            z["t"]["table_index"].alias("table_index"),
+            z["t"]["n_rows"].alias("n_rows"),
+            z["t"]["headers"].alias("headers"),
+            F.when(z["t"]["n_rows"] >= 2, z["t"]["cells"]).alias("cells"),
+            z["token"].alias("trip_token"),
         ),
     )
 
@@ -140,15 +143,30 @@ def judge_tables(tables: Column, tokens: Column) -> Column:
     return F.transform(paired, one)
 
 
-def with_doc(pages: DataFrame) -> DataFrame:
+def _judged(parsed: DataFrame) -> DataFrame:
+    parsed = parsed.withColumn("tokens", F.transform(F.col("doc.headings"), lambda h: h["token"]))
+    return parsed.withColumn("tables", judge_tables(F.col("doc.tables"), F.col("tokens")))
+
+
+def with_doc(pages: DataFrame, irregular_markup: bool = False) -> DataFrame:
     """Add the parsed ``doc``, heading ``tokens`` and judged ``tables`` columns.
 
     Each step is its own projection over a materialised column, so the page is
     parsed once and the per-table work is linear in the number of tables.
+
+    With ``irregular_markup``, pages holding comments, scripts, styles, CDATA
+    or nested or unbalanced tables are split off with ``where`` and parsed by
+    the standard library's HTML parser (:mod:`.html_fallback`), then
+    recombined with ``unionByName``. The split costs a marker scan of every
+    body, so it is off for feeds known to be regular.
     """
-    parsed = pages.withColumn("doc", parse_html(F.col("body")))
-    parsed = parsed.withColumn("tokens", F.transform(F.col("doc.headings"), lambda h: h["token"]))
-    return parsed.withColumn("tables", judge_tables(F.col("doc.tables"), F.col("tokens")))
+    if not irregular_markup:
+        return _judged(pages.withColumn("doc", parse_html(F.col("body"))))
+    body = F.col("body")
+    irregular = F.coalesce(is_irregular(body), F.lit(False))
+    regular = _judged(pages.where(~irregular).withColumn("doc", parse_html(body)))
+    odd = _judged(pages.where(irregular).withColumn("doc", parse_html_fallback(body)))
+    return regular.unionByName(odd)
 
 
 def _with_outcome(parsed: DataFrame) -> DataFrame:
@@ -273,21 +291,21 @@ def header_layout_inventory(pages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- per-page views
 
 
-def extract_pages(pages: DataFrame) -> DataFrame:
+def extract_pages(pages: DataFrame, irregular_markup: bool = False) -> DataFrame:
     """Page-level extraction result; the body is dropped once parsed.
 
     Columns: every input column but ``body``, plus ``error_table``,
     ``error_reason`` and ``records`` (``seq``, ``trip_id``, ``fields``).
     """
     keep = [c for c in pages.columns if c != "body"]
-    out = _with_outcome(with_doc(pages))
+    out = _with_outcome(with_doc(pages, irregular_markup))
     return out.select(*keep, "error_table", "error_reason", "records")
 
 
-def page_records(pages: DataFrame, screened: bool = False) -> DataFrame:
+def page_records(pages: DataFrame, screened: bool = False, irregular_markup: bool = False) -> DataFrame:
     """One row per extracted record of each status-200 page without page errors."""
     src = pages if screened else ok_pages(pages)
-    out = extract_pages(src.where(F.col("body").isNotNull()))
+    out = extract_pages(src.where(F.col("body").isNotNull()), irregular_markup)
     keep = [c for c in out.columns if c not in ("error_table", "error_reason", "records")]
     exploded = out.select(*keep, F.explode_outer("records").alias("r"))
     return exploded.where(F.col("r").isNotNull()).select(*keep, "r.*")

@@ -294,3 +294,25 @@ def test_cell_text_matches_standard_unescape(spark, raw, text):
 
     got = spark.createDataFrame([(raw,)], "s string").select(html_text(F.col("s"))).first()[0]
     assert got == text == html.unescape(__import__("re").sub("<[^>]*>", "", raw)).strip()
+
+
+def test_irregular_markup_route(spark):
+    # Irregular page made up for the test: a comment, a script holding a table tag,
+    # a nested table and character references.
+    body = (
+        "<html><body><!-- <h2>Trip 999</h2> --><h2>Trip 5</h2>"
+        "<table><tr><th>ons</th><th>offs</th></tr><tr><td>1 &eacute;</td><td><table><tr><td>9</td></tr></table></td></tr></table>"
+        "<script>var t = '<table><tr><td>x</td></tr></table>';</script>"
+        "<h2>Trip 6</h2><table><tr><th>ons</th></tr><tr><td>2</td></tr></table></body></html>"
+    )
+    df = pages_df(spark, [body])
+    # Three tables (the nested one counts): the nested table takes "Trip 6" and has one row.
+    assert P.page_records(df, irregular_markup=True).count() == 0
+    out = P.extract_pages(df, irregular_markup=True).first()
+    assert (out.error_table, out.error_reason) == (1, "no_data_row")
+    from stopweave.operators.html_fallback import parse_document
+
+    doc = parse_document(body)
+    assert [t["n_rows"] for t in doc["tables"]] == [3, 1, 2]
+    assert doc["tables"][0]["cells"] == ["1 é", "9"]
+    assert [h["token"] for h in doc["headings"]] == ["5", "6"]
