@@ -11,6 +11,8 @@ per-row step: no shuffle, and a file is never split across tasks.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -116,3 +118,27 @@ def audit_bad_file_names(files: DataFrame) -> DataFrame:
     shape = json_shape(F.col("content"))
     is_array = (F.col("size_bytes") > 0) & shape["valid"] & (shape["kind"] == "array")
     return considered.where(~is_array).select(folder.alias("folder"), "path")
+
+
+def read_landing_folder(spark, folder: str) -> DataFrame:
+    """Read a landing folder of files into ``path, modified_at, size_bytes, content``.
+
+    Every file under ``folder`` (recursively) becomes one row with its whole
+    text, so each file stays one batch; ``path`` is relative to ``folder``.
+    Hadoop's listing hides names that start with ``_`` or ``.``, so such files
+    are not seen here. Content that is not valid UTF-8 is kept with
+    replacement characters and then fails JSON decoding as a bad file.
+    """
+    root = folder.rstrip("/")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    relative = F.regexp_replace(F.col("path"), r"^.*?" + _quote_regex(root.split(":", 1)[-1].lstrip("/")) + "/", "")
+    return files.select(
+        relative.alias("path"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("length").alias("size_bytes"),
+        F.decode(F.col("content"), "UTF-8").alias("content"),
+    )
+
+
+def _quote_regex(text: str) -> str:
+    return re.escape(text)

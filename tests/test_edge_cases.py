@@ -316,3 +316,28 @@ def test_irregular_markup_route(spark):
     assert [t["n_rows"] for t in doc["tables"]] == [3, 1, 2]
     assert doc["tables"][0]["cells"] == ["1 é", "9"]
     assert [h["token"] for h in doc["headings"]] == ["5", "6"]
+
+
+def test_backfill_reads_a_landing_folder(spark, tmp_path):
+    # Landing files made up for the test.
+    day = tmp_path / "bus_data" / "2026-10-05"
+    day.mkdir(parents=True)
+    (day / "7001.json").write_text(json.dumps([rec(), rec(trip_id="1002"), rec()], indent=2))
+    (day / "7002.json").write_text(json.dumps([rec(ons="bad")]))
+    (day / "7003.json").write_text("[]")
+    (day / "7004.json").write_text('[{"trip_id": "1"')
+    (day / "notes.txt").write_text("collector notes")
+    prepare(spark)
+    files = L.read_landing_folder(spark, str(tmp_path))
+    assert sorted(r.path for r in files.collect()) == [
+        "bus_data/2026-10-05/7001.json",
+        "bus_data/2026-10-05/7002.json",
+        "bus_data/2026-10-05/7003.json",
+        "bus_data/2026-10-05/7004.json",
+        "bus_data/2026-10-05/notes.txt",
+    ]
+    j = B.judge_batches(L.scan_landing(files), ("path",))
+    rows = sorted((r.path.split("/")[-1], r.trip_id) for r in B.trip_rows(j).collect())
+    assert rows == [("7001.json", 1001), ("7001.json", 1002)]
+    reasons = {r.path.split("/")[-1]: r.reason for r in L.bad_files(files).collect()}
+    assert reasons == {"7004.json": "not_json", "notes.txt": "not_json_name"}
