@@ -43,3 +43,28 @@ def message_records(decoded: DataFrame, *keep: str) -> DataFrame:
         F.try_element_at("fields", F.lit("trip_id")).alias("trip_id"),
         "fields",
     )
+
+
+# Bits reserved for the offset when a Kafka (partition, offset) pair becomes one delivery ID.
+OFFSET_BITS = 40
+
+
+def deliveries_from_kafka(records: DataFrame) -> DataFrame:
+    """Map Kafka records (``key, value, topic, partition, offset, timestamp``) to the delivery envelope.
+
+    ``delivery_id`` orders deliveries within a partition (partition in the high
+    bits, offset in the low ones); ``message_id`` is ``topic/partition/offset``,
+    so a redelivery after a consumer restart keeps its ID. The broker's
+    timestamp serves as both publish and receive time. Reading needs the
+    Kafka connector on the classpath: ``spark.readStream.format("kafka")``.
+    """
+    return records.select(
+        (F.col("partition").cast("bigint") * F.lit(1 << OFFSET_BITS) + F.col("offset")).alias("delivery_id"),
+        F.concat_ws("/", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string")).alias(
+            "message_id"
+        ),
+        F.col("key").cast("string").alias("key"),
+        F.col("value"),
+        F.col("timestamp").alias("published_at"),
+        F.col("timestamp").alias("received_at"),
+    )

@@ -341,3 +341,15 @@ def test_backfill_reads_a_landing_folder(spark, tmp_path):
     assert rows == [("7001.json", 1001), ("7001.json", 1002)]
     reasons = {r.path.split("/")[-1]: r.reason for r in L.bad_files(files).collect()}
     assert reasons == {"7004.json": "not_json", "notes.txt": "not_json_name"}
+
+
+def test_kafka_records_map_to_deliveries(spark):
+    # Broker records made up for the test, in the Kafka source's schema.
+    rows = [(b"7001", payload_bytes, "stops", 3, 17, T0) for payload_bytes in [b'{"trip_id": "1"}']]
+    kafka = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
+    from stopweave.sources.messages import deliveries_from_kafka
+
+    d = deliveries_from_kafka(kafka).first()
+    assert (d.delivery_id, d.message_id, d.key) == (3 * (1 << 40) + 17, "stops/3/17", "7001")
+    assert [f.name for f in deliveries_from_kafka(kafka).schema.fields] == [f.name for f in MESSAGE_SCHEMA.fields]
+    assert decode_messages(deliveries_from_kafka(kafka)).first().ok
