@@ -145,8 +145,8 @@ def collect(pages: DataFrame, landing_path: str, report_path: str | None = None)
     and ``vehicle_records`` (records written per service date and vehicle).
     """
     extracted = P.extract_pages(P.ok_pages(pages).where(F.col("body").isNotNull())).persist()
+    records = collected_records(extracted, extracted=True).persist()
     try:
-        records = collected_records(extracted, extracted=True)
         write_landing(records, landing_path)
         if report_path:
             keep_rows(extracted, F.col("error_reason").isNotNull()).select(
@@ -159,6 +159,7 @@ def collect(pages: DataFrame, landing_path: str, report_path: str | None = None)
                 .parquet(f"{report_path}/vehicle_records")
             )
     finally:
+        records.unpersist()
         extracted.unpersist()
 
 
