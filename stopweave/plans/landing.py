@@ -299,3 +299,9 @@ def vehicle_number_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return named.where(
         file_number.isNotNull() & F.col("vehicle_number").isNotNull() & (file_number != F.col("vehicle_number"))
     )
+
+
+def landing_audit_bad_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The files the landing audit counts as bad, named one per row with their folder."""
+    prepare(spark)
+    return L.audit_bad_file_names(landing_files(spark, tables_dir))

@@ -125,3 +125,21 @@ def test_top_routes_is_ranked(spark, tables_dir):
     assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
     keys = [(-r.trips, r.route_id) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_audit_names_every_bad_file(spark, tables_dir):
+    import re
+
+    want = set()
+    for path, size, content in _files(tables_dir):
+        m = re.fullmatch(r"(?:.*/)?bus_data/([^/]+)/([^/]+)", path)
+        if not m or not m.group(2).endswith(".json"):
+            continue
+        try:
+            ok = size > 0 and isinstance(model.strict_json(content), list)
+        except ValueError:
+            ok = False
+        if not ok:
+            want.add((m.group(1), path))
+    got = {(r.folder, r.path) for r in landing.landing_audit_bad_files(spark, tables_dir).collect()}
+    assert got == want
