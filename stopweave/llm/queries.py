@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopweave.llm import bpe, decontaminate, html_text, line_dedup, sharding
+from stopweave.llm import bpe, decontaminate, html_text, line_dedup, lm_score, ngram_join, passages, quality, sharding
 from stopweave.session import run_dir
 from stopweave.sources.tables import table_path
 
@@ -71,14 +71,39 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document encoded with a byte-level BPE vocabulary and decoded again, as digests."""
+def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents with ``token_ids`` and ``decoded``; the vocabulary's folder is ``TOKENIZER_DIR`` by default."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    vocabulary = bpe.read_vocabulary(os.path.join(folder, "byte_bpe_50k.json"))
-    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    return bpe.round_trip(docs, vocabulary).select(
+    return bpe.round_trip(docs, bpe.read_vocabulary(os.path.join(folder, "byte_bpe_50k.json")))
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded with a byte-level BPE vocabulary and decoded again, as digests."""
+    return encode_documents(read(spark, tables_dir, "documents").select("doc_id", "text")).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def similar_document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the class of documents that similar texts connect it to."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return ngram_join.similar_documents(docs).select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its probabilities of junk and abuse, and whether to keep it."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return quality.classify(docs, read(spark, tables_dir, "labels")).drop("text")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is, judged by all others."""
+    return lm_score.score_documents(read(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with earlier ones."""
+    return passages.repeated_passages(read(spark, tables_dir, "documents").select("doc_id", "text"))
