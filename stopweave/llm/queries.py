@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopweave.llm import bpe, decontaminate, html_text, line_dedup, lm_score, ngram_join, passages, quality, sharding
+from stopweave.llm import bpe, decontaminate, html_text, line_dedup, lm_score, neighbours, ngram_join, passages, quality, sharding
 from stopweave.session import run_dir
 from stopweave.sources.tables import table_path
 
@@ -107,3 +107,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share with earlier ones."""
     return passages.repeated_passages(read(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth id."""
+    return neighbours.nearest_neighbours(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
