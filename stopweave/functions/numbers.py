@@ -37,7 +37,7 @@ def key_value(col: Column) -> Column:
 
     Parsing goes through DECIMAL(38,18), which is exact for every BIGINT (DOUBLE
     is not above 2**53), and the DOUBLE check rejects tiny fractions that the
-    decimal scale would round away.
+    decimal scale would round away. Fractions too small for either are seen in the text.
     """
     lit = _literal(col)
     dec = lit.try_cast("decimal(38,18)")
@@ -46,6 +46,7 @@ def key_value(col: Column) -> Column:
         dec.isNotNull()
         & (dec == F.floor(dec))
         & (dbl == F.floor(dbl))
+        & ~lit.rlike(r"^[^.eE]*\.[0-9]*[1-9][0-9]*$")
         & (dec >= F.lit(_BIGINT_MIN))
         & (dec <= F.lit(_BIGINT_MAX))
     )

@@ -1,6 +1,7 @@
 """String helpers that stay inside the JVM (no Python UDFs)."""
 
-from html.entities import name2codepoint
+import json
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 # byte-order mark does not, since it is not a White_Space character).
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
-# Named character references: the HTML 4 entity set of the standard library, plus "apos".
-HTML_ENTITIES = tuple(sorted({**name2codepoint, "apos": 0x27}.items()))
+# Named character references that end with a semicolon, and the older names that may lack it.
+_NAMES = json.dumps({name[:-1]: text for name, text in html5.items() if name.endswith(";")})
+_BARE_NAMES = "|".join(sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True))
 
-_REFERENCE = r"^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
+# Code points 128 to 159 mean Windows-1252 characters; five of them have none and stay.
+_WINDOWS = [bytes([b]).decode("cp1252", "ignore") or chr(b) for b in range(128, 160)]
 
 
 def ustrip(col: Column) -> Column:
@@ -25,30 +28,45 @@ def strip_tags(col: Column) -> Column:
     return F.regexp_replace(col, r"<[^>]*>", "")
 
 
-def _code_point(hex_digits: Column) -> Column:
-    """The character with the given hexadecimal code point (via its UTF-32 bytes)."""
-    return F.decode(F.unhex(F.lpad(hex_digits, 8, "0")), "UTF-32")
+def _character(code: Column) -> Column:
+    """The character of a numeric reference; null, zero, surrogate and too large codes give U+FFFD, controls nothing."""
+    known = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    control = code.between(1, 8) | (code == 11) | code.between(14, 31) | (code == 127)
+    unassigned = code.between(0xFDD0, 0xFDEF) | (F.pmod(code, F.lit(0x10000)) >= 0xFFFE)
+    safe = F.when(known, code).otherwise(0xFFFD)
+    return (
+        F.when(known & (control | unassigned), "")
+        .when(code.between(128, 159), F.get(F.array(*map(F.lit, _WINDOWS)), (code - 128).cast("int")))
+        .otherwise(F.decode(F.unhex(F.lpad(F.hex(safe), 8, "0")), "UTF-32"))
+    )
 
 
 def decode_entities(col: Column) -> Column:
-    """Decode character references: the names above and decimal or hex numeric ones.
+    """Decode named and numeric character references by the rules of HTML 5.
 
     The text is split at every ``&`` and each piece decoded once, left to
     right, so ``&amp;lt;`` becomes ``&lt;`` and not ``<``. Unknown names stay
-    as written.
+    as written. No reference can stop a job: impossible ones give U+FFFD.
     """
-    names = F.create_map(*[F.lit(x) for name, code in HTML_ENTITIES for x in (name, chr(code))])
+    names = F.from_json(F.lit(_NAMES), "map<string,string>")
+    bare = F.from_json(F.lit(json.dumps({n: html5[n] for n in _BARE_NAMES.split("|")})), "map<string,string>")
 
     def piece(p: Column, i: Column) -> Column:
-        ref = F.regexp_extract(p, _REFERENCE, 1)
-        rest = F.substring(p, F.length(ref) + 2, 1 << 30)
-        decimal = ref.startswith("#") & ~F.lower(ref).startswith("#x")
-        text = (
-            F.when(F.lower(ref).startswith("#x"), _code_point(F.upper(F.substring(ref, 3, 16))))
-            .when(decimal, _code_point(F.hex(F.substring(ref, 2, 16).cast("bigint"))))
-            .otherwise(F.try_element_at(names, ref))
+        number = F.regexp_extract(p, r"^#(?:[xX][0-9a-fA-F]+|[0-9]+);?", 0)
+        hexadecimal = F.regexp_extract(p, r"^#[xX]0*([0-9a-fA-F]+)", 1)
+        decimal = F.regexp_extract(p, r"^#0*([0-9]+)", 1)
+        code = F.when(
+            hexadecimal != "", F.when(F.length(hexadecimal) <= 8, F.conv(hexadecimal, 16, 10).try_cast("bigint"))
+        ).otherwise(decimal.try_cast("bigint"))
+        name = F.regexp_extract(p, r"^([A-Za-z][A-Za-z0-9]*);", 1)
+        short = F.regexp_extract(p, f"^({_BARE_NAMES})", 1)
+        rest = lambda n: F.substring(p, n + 1, F.lit(1 << 30))
+        decoded = (
+            F.when(number != "", F.concat(_character(code), rest(F.length(number))))
+            .when((name != "") & F.try_element_at(names, name).isNotNull(), F.concat(F.try_element_at(names, name), rest(F.length(name) + 1)))
+            .when(short != "", F.concat(F.try_element_at(bare, short), rest(F.length(short))))
+            .otherwise(F.concat(F.lit("&"), p))
         )
-        decoded = F.when((ref != "") & text.isNotNull(), F.concat(text, rest)).otherwise(F.concat(F.lit("&"), p))
         return F.when(i == 0, p).otherwise(decoded)
 
     return F.array_join(F.transform(F.split(col, "&"), piece), "")

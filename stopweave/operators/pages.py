@@ -59,7 +59,7 @@ def _zip_fields(headers: Column, cells: Column, token: Column) -> Column:
     last_wins = F.map_from_entries(
         F.filter(
             F.arrays_zip(names.alias("key"), values.alias("value")),
-            lambda e, j: F.array_position(F.slice(headers, j + 2, n), e["key"]) == 0,
+            lambda e, j: F.array_position(F.slice(names, j + 2, n), e["key"]) == 0,
         )
     )
     zipped = F.when(F.size(F.array_distinct(names)) == n, distinct).otherwise(last_wins)

@@ -126,8 +126,8 @@ def read_landing_folder(spark, folder: str) -> DataFrame:
     Every file under ``folder`` (recursively) becomes one row with its whole
     text, so each file stays one batch; ``path`` is relative to ``folder``.
     Hadoop's listing hides names that start with ``_`` or ``.``, so such files
-    are not seen here. Content that is not valid UTF-8 is kept with
-    replacement characters and then fails JSON decoding as a bad file.
+    are not seen here. Content that is not valid UTF-8 becomes a single
+    replacement character, which fails JSON decoding as a bad file.
     """
     root = folder.rstrip("/")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
@@ -136,7 +136,7 @@ def read_landing_folder(spark, folder: str) -> DataFrame:
         relative.alias("path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),
-        F.decode(F.col("content"), "UTF-8").alias("content"),
+        F.coalesce(F.try_validate_utf8(F.col("content").cast("string")), F.lit("\ufffd")).alias("content"),
     )
 
 

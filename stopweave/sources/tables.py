@@ -79,11 +79,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read an input table as a stream: new parquet files for it are picked up as they land."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """Read an input table as a stream: new parquet files for it are picked up as they land.
+
+    The table may be one file or a folder of part files. A stream can't start at a
+    plain file path, so the path is a pattern that only this table matches.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    return reader.parquet(table_path(tables_dir, name).removesuffix("t") + "[t]")
 
 
 def roster(spark: SparkSession, tables_dir: str) -> DataFrame:

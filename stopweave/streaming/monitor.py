@@ -1,12 +1,9 @@
 """Streaming monitor of the message feed: deliveries, distinct messages and bytes per minute.
 
-A windowed streaming aggregation on ``received_at`` (so a late publication
-counts in the minute it arrives). Distinct message IDs are kept as a set per
-open minute in the state store; the watermark closes a minute two minutes
-after newer deliveries arrive, which bounds the state to the open minutes.
-The query runs in update mode: each micro-batch emits the current totals of the
-minutes it touched, and ``foreachBatch`` stores them under the epoch, so a
-replayed epoch rewrites its own rows. Readers keep the latest totals per minute.
+Each micro-batch stores, under its epoch, how often every message arrived in each
+minute (by ``received_at``, so a late publication counts in the minute it
+arrives). Reading sums them up. The query keeps no state and drops nothing,
+whatever order files come in; a replayed epoch rewrites its own rows.
 """
 
 from __future__ import annotations
@@ -17,50 +14,38 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..sinks.trip_table import path_exists
 
-RATE_SCHEMA = "minute_start TIMESTAMP, deliveries BIGINT, distinct_messages BIGINT, payload_bytes BIGINT, epoch BIGINT"
+COUNT_SCHEMA = "minute_start TIMESTAMP, message_id STRING, deliveries BIGINT, payload_bytes BIGINT, epoch BIGINT"
 
 
-def minute_totals(deliveries: DataFrame, watermark: str = "2 minutes") -> DataFrame:
-    """Streaming aggregate of deliveries per received minute."""
-    return (
-        deliveries.withWatermark("received_at", watermark)
-        .groupBy(F.window("received_at", "1 minute").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("deliveries"),
-            F.size(F.collect_set("message_id")).cast("bigint").alias("distinct_messages"),
-            F.sum(F.octet_length("value")).cast("bigint").alias("payload_bytes"),
-        )
-        .select(F.col("w.start").alias("minute_start"), "deliveries", "distinct_messages", "payload_bytes")
+def message_counts(deliveries: DataFrame) -> DataFrame:
+    """Deliveries and payload bytes per received minute and message."""
+    return deliveries.groupBy(F.date_trunc("minute", "received_at").alias("minute_start"), "message_id").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.sum(F.octet_length("value")).cast("bigint").alias("payload_bytes")
     )
 
 
 def start_rate_monitor(deliveries: DataFrame, root: str, drain: bool = False) -> StreamingQuery:
     def store(batch: DataFrame, epoch_id: int) -> None:
         (
-            batch.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
+            message_counts(batch)
+            .withColumn("epoch", F.lit(epoch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("epoch")
-            .parquet(f"{root}/updates")
+            .parquet(f"{root}/counts")
         )
 
-    writer = (
-        minute_totals(deliveries)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .foreachBatch(store)
-    )
+    writer = deliveries.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(store)
     writer = writer.trigger(availableNow=True) if drain else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_rates(spark: SparkSession, root: str) -> DataFrame:
-    """Latest totals per minute."""
-    path = f"{root}/updates"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], RATE_SCHEMA).drop("epoch")
-    updates = spark.read.schema(RATE_SCHEMA).parquet(path)
-    latest = updates.groupBy("minute_start").agg(
-        F.max_by(F.struct("deliveries", "distinct_messages", "payload_bytes"), "epoch").alias("t")
+    """Totals per minute."""
+    path = f"{root}/counts"
+    stored = spark.read.schema(COUNT_SCHEMA).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], COUNT_SCHEMA)
+    # One row per message first: then no task gathers the messages of a busy minute.
+    messages = stored.groupBy("minute_start", "message_id").agg(F.sum("deliveries").alias("n"), F.sum("payload_bytes").alias("bytes"))
+    return messages.groupBy("minute_start").agg(
+        F.sum("n").alias("deliveries"), F.count(F.lit(1)).alias("distinct_messages"), F.sum("bytes").alias("payload_bytes")
     )
-    return latest.select("minute_start", "t.deliveries", "t.distinct_messages", "t.payload_bytes")

@@ -2,7 +2,6 @@ import os
 import sys
 from pathlib import Path
 
-import pandas as pd
 import pytest
 
 HERE = Path(__file__).resolve().parent
@@ -32,7 +31,3 @@ def tables_dir(request, data_root):
     if not folder.exists():
         folder = base.parent / request.param
     return str(folder)
-
-
-def read_pandas(tables_dir, name):
-    return pd.read_parquet(f"{tables_dir}/{name}.parquet")

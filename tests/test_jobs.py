@@ -4,7 +4,7 @@ import collections
 import datetime as dt
 
 import model
-from conftest import read_pandas
+from table_reader import read_pandas
 from test_messages import _decode
 
 from stopweave.plans import landing, messages, pages

@@ -1,7 +1,7 @@
 """Landing-file jobs against the plain-Python model, over every file of the test tables."""
 
 import model
-from conftest import read_pandas
+from table_reader import read_pandas
 
 from stopweave.plans import backfill, landing, trip_reports
 

@@ -3,7 +3,7 @@
 import collections
 
 import model
-from conftest import read_pandas
+from table_reader import read_pandas
 
 from stopweave.plans import messages
 

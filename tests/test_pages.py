@@ -1,7 +1,7 @@
 """Page extraction against an html.parser model, over every page of the test tables."""
 
 import model
-from conftest import read_pandas
+from table_reader import read_pandas
 
 from stopweave.plans import pages
 

@@ -4,7 +4,7 @@ import collections
 import math
 
 import model
-from conftest import read_pandas
+from table_reader import read_pandas
 
 from stopweave.plans import landing, messages, pages, trip_reports
 
