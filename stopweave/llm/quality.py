@@ -76,9 +76,12 @@ def abuse_votes(words: list[bytes], stems: frozenset[bytes]) -> str:
     """One letter per labeller: listed insults, and word beginnings learned from labelled documents."""
     if not words:
         return "---"
-    own = _stems(words)
-    known = own & stems
-    return "".join("b" if hit else "g" for hit in (not INSULTS.isdisjoint(words), any(len(s) == STEMS[0] for s in known), any(len(s) == STEMS[1] for s in known)))
+    known = _stems(words) & stems
+    votes = "g" if INSULTS.isdisjoint(words) else "b"
+    for length in STEMS:
+        # With nothing learned, there is no opinion.
+        votes += "b" if any(len(s) == length for s in known) else "g" if stems else "-"
+    return votes
 
 
 def _signals(text: Column, stems: frozenset[bytes], with_features: bool) -> Column:
