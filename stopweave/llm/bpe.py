@@ -15,6 +15,7 @@ whole it would have a cell for each pair of tokens.
 from __future__ import annotations
 
 import json
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -28,6 +29,10 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 NEVER = float("inf")
 #: Words and table cells that a worker remembers before it starts afresh.
 REMEMBERED = 400_000
+#: Characters of the longest words that are remembered.
+SHORT = 48
+#: Bytes of the longest word ends that are remembered; longer ones seldom come again.
+SHORT_END = 7
 
 
 def _byte_characters() -> dict[str, int]:
@@ -71,6 +76,7 @@ class TokenAutomaton:
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
         self.removed: dict[tuple[int, int], float] = {}
         self.words: dict[str, bytes] = {}
+        self.ends: dict[bytes, tuple[int, ...]] = {}
 
     def removal(self, state: int, token: int) -> float:
         """When the state that ``state`` leads to lost its arc for ``token``; NEVER if it still has it."""
@@ -129,6 +135,26 @@ class TokenAutomaton:
             untried.pop()
             tokens.pop()
 
+    def spell(self, rest: bytes) -> tuple[int, ...]:
+        """The same path as :meth:`path`, for short words: ends of words are remembered, as many words share them."""
+        found = self.ends.get(rest)
+        if found is None:
+            if len(self.ends) >= REMEMBERED:
+                self.ends.clear()
+            arcs = self._arcs(rest, 0)
+            while found is None:
+                token, stop = arcs.pop()
+                if stop == len(rest):
+                    found = (token,)
+                else:
+                    end = self.spell(rest[stop:])
+                    time = self.removed.get((token, end[0]))
+                    if (self.removal(token, end[0]) if time is None else time) == NEVER:
+                        found = (token, *end)
+            if len(rest) <= SHORT_END:
+                self.ends[rest] = found
+        return found
+
     def _word(self, word: str) -> bytes:
         found = self.words.get(word)
         if found is None:
@@ -136,9 +162,10 @@ class TokenAutomaton:
                 self.words.clear()
             if len(self.removed) >= 4 * REMEMBERED:
                 self.removed.clear()
-            found = np.array(self.path(word.encode()), np.int32).tobytes()
-            if len(word) < 64:
-                self.words[word] = found
+            if len(word) <= SHORT:
+                found = self.words[word] = array("i", self.spell(word.encode())).tobytes()
+            else:
+                found = array("i", self.path(word.encode())).tobytes()
         return found
 
     def encode(self, text: str) -> np.ndarray:
