@@ -53,26 +53,28 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .select(*_DOCUMENT, F.posexplode(lines_of(F.col(text_col))).alias("pos", "line"))
         .select(*_DOCUMENT, "pos", line_key(F.col("line")).alias("key"))
         .where(F.char_length("key") >= min_chars)
-        .select(*_DOCUMENT, "pos", F.xxhash64("key").alias("h"), F.hash("key").alias("h2"))
+        .select(
+            *_DOCUMENT, "pos", F.xxhash64("key").alias("h"), F.hash("key").alias("h2"), F.pmod("__id", F.lit(SALTS)).cast("int").alias("salt")
+        )
     )
     part = ("h", "h2", "salt")
     ordered = (
-        lines.withColumn("salt", F.pmod("__id", F.lit(SALTS)).cast("int"))
-        .repartitionByRange(*part)
-        .sortWithinPartitions(*part, *_DOCUMENT, "pos")
+        lines.repartitionByRange(*part).sortWithinPartitions(*part, *_DOCUMENT, "pos")
     )
     document = F.struct(*_DOCUMENT)
     stream = Window.partitionBy(*part).orderBy(*_DOCUMENT, "pos")
     first = F.coalesce(F.lag(document).over(stream) != document, F.lit(True))
+    # A line has one row per range here, so counting and joining spread it as well.
     repeated = (
-        ordered.select("h", "h2", first.cast("long").alias("first"))
-        .groupBy("h", "h2")
-        .agg(F.sum("first").alias("n_docs"))
+        ordered.select(*part, first.cast("long").alias("first"))
+        .groupBy(*part)
+        .agg(F.sum("first").alias("first"))
+        .select(*part, F.sum("first").over(Window.partitionBy("h", "h2")).alias("n_docs"))
         .where(F.col("n_docs") >= min_docs)
     )
     bit = F.expr("shiftleft(1L, pos % 64)")
     return (
-        lines.join(repeated, ["h", "h2"], "left_semi")
+        lines.join(repeated, list(part), "left_semi")
         .groupBy(*_DOCUMENT, F.expr("pos div 64").cast("int").alias("word"))
         .agg(F.bit_or(bit).alias("dropped"))
         .groupBy(*_DOCUMENT)
