@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,21 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class _Words(dict):
+    """Encoded words; those that are missing are encoded as they are looked up."""
+
+    def __init__(self, encode):
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        found = self.encode(word)
+        if len(word) <= SHORT:
+            self[word] = found
+        return found
+
+
 class TokenAutomaton:
     """Encodes texts and gives the bytes of tokens, for one byte-level BPE vocabulary file."""
 
@@ -75,7 +91,7 @@ class TokenAutomaton:
         names = sorted(self.special, key=len, reverse=True)
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
         self.removed: dict[tuple[int, int], float] = {}
-        self.words: dict[str, bytes] = {}
+        self.words = _Words(self._word)
         self.ends: dict[bytes, tuple[int, ...]] = {}
 
     def removal(self, state: int, token: int) -> float:
@@ -156,17 +172,10 @@ class TokenAutomaton:
         return found
 
     def _word(self, word: str) -> bytes:
-        found = self.words.get(word)
-        if found is None:
-            if len(self.words) >= REMEMBERED:
-                self.words.clear()
-            if len(self.removed) >= 4 * REMEMBERED:
-                self.removed.clear()
-            if len(word) <= SHORT:
-                found = self.words[word] = array("i", self.spell(word.encode())).tobytes()
-            else:
-                found = array("i", self.path(word.encode())).tobytes()
-        return found
+        if len(self.removed) >= 4 * REMEMBERED:
+            self.removed.clear()
+        tokens = self.spell(word.encode()) if len(word) <= SHORT else self.path(word.encode())
+        return array("i", tokens).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text. A special token's name in it becomes that token."""
@@ -176,7 +185,7 @@ class TokenAutomaton:
             if piece in self.special:
                 out.append(np.int32(self.special[piece]).tobytes())
             else:
-                out.extend(map(self._word, SPLIT.findall(piece)))
+                out.extend(map(self.words.__getitem__, SPLIT.findall(piece)))
         return np.frombuffer(b"".join(out), np.int32)
 
     def decode(self, ids: list[int]) -> str:
@@ -189,15 +198,23 @@ def _compiled(tokenizer_json: str) -> TokenAutomaton:
     return TokenAutomaton(tokenizer_json)
 
 
+def _encode(texts: pa.Array, automaton: TokenAutomaton) -> pa.ListArray:
+    ids = [automaton.encode(t or "") for t in texts.to_pylist()]
+    offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+
+
+def _decode(lists: pa.ListArray, automaton: TokenAutomaton) -> pa.StringArray:
+    ids, ends = lists.flatten().to_numpy(zero_copy_only=False), np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False))
+    return pa.array([automaton.decode(ids[start:stop].tolist()) for start, stop in zip([0, *ends[:-1].tolist()], ends.tolist())], pa.string())
+
+
 def encode_text(text: Column, tokenizer_json: str) -> Column:
     """Token ids of whole texts, as an array. Null and empty texts have no tokens."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        automaton = _compiled(tokenizer_json)
-        ids = [automaton.encode(t.as_py() or "") for t in texts]
-        offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+        return _encode(texts, _compiled(tokenizer_json))
 
     return encode(text)
 
@@ -207,8 +224,7 @@ def decode_ids(ids: Column, tokenizer_json: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        automaton = _compiled(tokenizer_json)
-        return pa.array([automaton.decode(i.as_py() or []) for i in lists], pa.string())
+        return _decode(lists, _compiled(tokenizer_json))
 
     return decode(ids)
 
@@ -220,6 +236,13 @@ def read_vocabulary(path: str) -> str:
 
 
 def round_trip(docs: DataFrame, tokenizer_json: str, text_col: str = "text") -> DataFrame:
-    """Documents with their ``token_ids`` and the ``decoded`` text of those."""
-    encoded = docs.withColumn("token_ids", encode_text(F.col(text_col), tokenizer_json))
-    return encoded.withColumn("decoded", decode_ids(F.col("token_ids"), tokenizer_json))
+    """Documents with their ``token_ids`` and the ``decoded`` text of those, in one pass over the texts."""
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def both(texts: pa.Array) -> pa.Array:
+        automaton = _compiled(tokenizer_json)
+        ids = _encode(texts, automaton)
+        return pa.StructArray.from_arrays([ids, _decode(ids, automaton)], names=["ids", "decoded"])
+
+    result = both(F.col(text_col))
+    return docs.withColumns({"token_ids": result["ids"], "decoded": result["decoded"]})
