@@ -2,9 +2,9 @@
 
 The JVM regex parser in :mod:`stopweave.operators.pages` handles regular pages.
 Pages with comments, scripts or styles, CDATA sections, or nested or unbalanced
-tables are sent here instead (routed with ``where`` and ``unionByName``, so
-regular pages never enter Python). The helper returns the same ``doc`` struct
-as the regex parser, and the same per-table judgement follows.
+tables are sent here instead; regular pages enter Python as nulls. The helper
+returns the same ``doc`` struct as the regex parser, and the same per-table
+judgement follows.
 
 A table's rows and header cells include those of tables nested inside it; a
 data cell belongs to the latest row of each table it is inside; a cell's text

@@ -148,25 +148,30 @@ def _judged(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("tables", judge_tables(F.col("doc.tables"), F.col("tokens")))
 
 
-def with_doc(pages: DataFrame, irregular_markup: bool = False) -> DataFrame:
+def _parsed(pages: DataFrame) -> DataFrame:
+    """Add the parsed ``doc`` of every page.
+
+    Pages with comments, scripts, styles, CDATA or nested or unbalanced tables
+    are parsed by the standard library's HTML parser (:mod:`.html_fallback`).
+    All others reach Python as a null, and are parsed here.
+    """
+    body = F.col("body")
+    staged = pages.withColumn("irregular", parse_html_fallback(F.when(is_irregular(body), body)))
+    irregular, regular = F.col("irregular"), parse_html(body)
+    parts = [
+        F.when(irregular["tables"].isNotNull(), irregular[part]).otherwise(regular[part]).alias(part)
+        for part in ("tables", "headings")
+    ]
+    return staged.withColumn("doc", F.struct(*parts)).drop("irregular")
+
+
+def with_doc(pages: DataFrame) -> DataFrame:
     """Add the parsed ``doc``, heading ``tokens`` and judged ``tables`` columns.
 
     Each step is its own projection over a materialised column, so the page is
     parsed once and the per-table work is linear in the number of tables.
-
-    With ``irregular_markup``, pages holding comments, scripts, styles, CDATA
-    or nested or unbalanced tables are split off with ``where`` and parsed by
-    the standard library's HTML parser (:mod:`.html_fallback`), then
-    recombined with ``unionByName``. The split costs a marker scan of every
-    body, so it is off for feeds known to be regular.
     """
-    if not irregular_markup:
-        return _judged(pages.withColumn("doc", parse_html(F.col("body"))))
-    body = F.col("body")
-    irregular = F.coalesce(is_irregular(body), F.lit(False))
-    regular = _judged(pages.where(~irregular).withColumn("doc", parse_html(body)))
-    odd = _judged(pages.where(irregular).withColumn("doc", parse_html_fallback(body)))
-    return regular.unionByName(odd)
+    return _judged(_parsed(pages))
 
 
 def _with_outcome(parsed: DataFrame) -> DataFrame:
@@ -267,7 +272,7 @@ def zip_record(pages: DataFrame) -> DataFrame:
 
 
 def heading_trip_ids(pages: DataFrame) -> DataFrame:
-    docs = ok_pages(pages).where(F.col("body").isNotNull()).select("page_id", parse_html(F.col("body"))["headings"].alias("h"))
+    docs = _parsed(ok_pages(pages).where(F.col("body").isNotNull())).select("page_id", F.col("doc.headings").alias("h"))
     exploded = docs.select("page_id", F.posexplode_outer("h").alias("heading_index", "x"))
     return exploded.where(F.col("x").isNotNull()).select(
         "page_id", F.col("heading_index").cast("int"), F.col("x.text").alias("text"), F.col("x.token").alias("trip_token")
@@ -291,21 +296,21 @@ def header_layout_inventory(pages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- per-page views
 
 
-def extract_pages(pages: DataFrame, irregular_markup: bool = False) -> DataFrame:
+def extract_pages(pages: DataFrame) -> DataFrame:
     """Page-level extraction result; the body is dropped once parsed.
 
     Columns: every input column but ``body``, plus ``error_table``,
     ``error_reason`` and ``records`` (``seq``, ``trip_id``, ``fields``).
     """
     keep = [c for c in pages.columns if c != "body"]
-    out = _with_outcome(with_doc(pages, irregular_markup))
+    out = _with_outcome(with_doc(pages))
     return out.select(*keep, "error_table", "error_reason", "records")
 
 
-def page_records(pages: DataFrame, screened: bool = False, irregular_markup: bool = False) -> DataFrame:
+def page_records(pages: DataFrame, screened: bool = False) -> DataFrame:
     """One row per extracted record of each status-200 page without page errors."""
     src = pages if screened else ok_pages(pages)
-    out = extract_pages(src.where(F.col("body").isNotNull()), irregular_markup)
+    out = extract_pages(src.where(F.col("body").isNotNull()))
     keep = [c for c in out.columns if c not in ("error_table", "error_reason", "records")]
     exploded = out.select(*keep, F.explode_outer("records").alias("r"))
     return exploded.where(F.col("r").isNotNull()).select(*keep, "r.*")

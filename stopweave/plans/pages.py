@@ -7,7 +7,7 @@ collection reports. Every function takes ``(spark, tables_dir)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,9 +17,12 @@ from ..operators import batches as B
 from ..operators import pages as P
 from ..session import prepare, run_dir
 from ..sinks.landing_area import read_landing, write_landing
-from ..sinks.trip_table import TripTable
+from ..sinks.trip_table import TripTable, path_exists
+from ..sources.landing import scan_landing
+from ..sources.tables import landing_files
 from ..sources.tables import pages as read_pages
 from ..sources.tables import roster as read_roster
+from ..sources.tables import saved_pages as read_saved_pages
 from ..sources.roster import scan_roster
 
 
@@ -126,11 +129,13 @@ def collected_records(pages: DataFrame, extracted: bool = False) -> DataFrame:
     """
     if not extracted:
         pages = P.extract_pages(P.ok_pages(pages).where(F.col("body").isNotNull()))
-    with_records = keep_rows(pages, F.size("records") > 0).select(
-        local_date(F.col("requested_at")).alias("service_date"),
-        "vehicle_id",
-        "records",
-        F.struct("requested_at", "page_id").alias("order"),
+    return _latest_records(pages, local_date(F.col("requested_at")), "requested_at", "page_id")
+
+
+def _latest_records(extracted: DataFrame, service_date: Column, *order: str) -> DataFrame:
+    """Records of the page that is last in ``order`` among those with records, per service date and vehicle."""
+    with_records = keep_rows(extracted, F.size("records") > 0).select(
+        service_date.alias("service_date"), "vehicle_id", "records", F.struct(*order).alias("order")
     )
     latest = with_records.groupBy("service_date", "vehicle_id").agg(F.max_by("records", "order").alias("records"))
     return latest.select("service_date", "vehicle_id", F.inline("records")).select(
@@ -171,6 +176,35 @@ def collect_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_landing(spark, f"{out}/landing")
 
 
+def recover_missing_days(copies: DataFrame, landed: DataFrame, landing_path: str, report_path: str) -> None:
+    """Write landing records for vehicle-days that have none, from saved copies of their pages.
+
+    ``copies``: ``save_id, vehicle_id, service_date, saved_at, html``; ``landed``:
+    the records in the landing area, with their file's ``path``. The last copy
+    that yields records gives them; a null, empty or faulty copy affects no other.
+    ``report_path`` gets a row per copy with a page error.
+    """
+    file = F.format_string("bus_data/%s/%s.json", F.col("service_date").cast("string"), F.col("vehicle_id"))
+    missing = copies.join(landed.select(F.col("path").alias("landed")).distinct(), file == F.col("landed"), "left_anti")
+    extracted = P.extract_pages(missing.where(F.col("html").isNotNull()).withColumnRenamed("html", "body")).persist()
+    try:
+        write_landing(_latest_records(extracted, F.col("service_date"), "saved_at", "save_id"), landing_path)
+        keep_rows(extracted, F.col("error_reason").isNotNull()).select(
+            "save_id", "vehicle_id", "service_date", F.col("error_table").alias("table_index"), F.col("error_reason").alias("reason")
+        ).write.mode("overwrite").parquet(report_path)
+    finally:
+        extracted.unpersist()
+
+
+def page_recovery_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recover the vehicle-days that the collector missed; the recovered records read back."""
+    prepare(spark)
+    out = run_dir(spark, "page_recovery_job")
+    landed = scan_landing(landing_files(spark, tables_dir))
+    recover_missing_days(read_saved_pages(spark, tables_dir), landed, f"{out}/landing", f"{out}/page_errors")
+    return read_landing(spark, f"{out}/landing")
+
+
 def replay_collector_runs(pages: DataFrame, landing_path: str) -> None:
     """Rebuild a landing area by applying collector runs in request order.
 
@@ -287,8 +321,12 @@ def collect_and_load(pages: DataFrame, root: str) -> DataFrame:
         rows = B.trip_rows(judged).withColumn("batch", batch_id)
         table = TripTable(spark, f"{root}/trip", COLLECTED_TRIP_SCHEMA)
         load_id = table.append_new_batches(rows, "batch")
-        loaded = table.loaded_batches(load_id)
-        archive = landed.withColumn("batch", batch_id).join(loaded, F.col("batch") == F.col("batch_id"), "left_semi")
+        # Every committed batch without a copy: also those of a run that stopped between the two writes.
+        waiting = table.committed_batches()
+        if path_exists(spark, f"{root}/archive"):
+            archived = spark.read.schema("service_date DATE, batch_vehicle STRING").json(f"{root}/archive")
+            waiting = waiting.join(archived.select(batch_id.alias("batch_id")), "batch_id", "left_anti")
+        archive = landed.withColumn("batch", batch_id).join(waiting, F.col("batch") == F.col("batch_id"), "left_semi")
         archive.drop("batch").withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy(
             "load_id"
         ).json(f"{root}/archive")

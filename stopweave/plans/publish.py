@@ -47,10 +47,9 @@ def publish(pages: DataFrame, message_path: str, report_path: str | None = None)
     messages = outbox(pages)
     write_messages(messages, message_path)
     if report_path:
-        per_vehicle = read_messages(pages.sparkSession, message_path).groupBy("key").agg(
-            F.count(F.lit(1)).alias("messages")
-        )
-        per_vehicle.write.mode("overwrite").parquet(f"{report_path}/messages_per_vehicle")
+        sent, count = read_messages(pages.sparkSession, message_path), F.count(F.lit(1)).alias("messages")
+        sent.groupBy("key").agg(count).write.mode("overwrite").parquet(f"{report_path}/messages_per_vehicle")
+        sent.agg(count).write.mode("overwrite").parquet(f"{report_path}/messages_total")
 
 
 def publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ Messages are written as parquet files carrying the delivery envelope the
 loader expects (``delivery_id, message_id, key, value, published_at,
 received_at``) plus the producer's ``page_id`` and ``seq``. A write is one
 Spark job: if any task fails the job fails, and nothing is committed, so a
-failed publish is never silently logged and skipped. Each publish run writes a
-new file set, which a streaming reader of the folder picks up as new input.
+failed publish is never silently logged and skipped. Each publish run adds files
+with its new messages, which a streaming reader of the folder picks up; publishing
+the same records again adds none.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from .trip_table import path_exists
+
 OUTBOX_SCHEMA = T.StructType(
     [
         T.StructField("delivery_id", T.LongType(), False),
@@ -28,7 +31,10 @@ OUTBOX_SCHEMA = T.StructType(
 
 
 def write_messages(messages: DataFrame, path: str) -> None:
-    """Append messages (columns of :data:`OUTBOX_SCHEMA`) to the message folder."""
+    """Append messages (columns of :data:`OUTBOX_SCHEMA`) that the message folder doesn't hold yet, by ``message_id``."""
+    if path_exists(messages.sparkSession, path):
+        sent = read_messages(messages.sparkSession, path).select("message_id")
+        messages = messages.join(sent, "message_id", "left_anti")
     messages.select(*[f.name for f in OUTBOX_SCHEMA.fields]).write.mode("append").parquet(path)
 
 

@@ -58,15 +58,17 @@ class TripTable:
     def committed_batches(self) -> DataFrame:
         return self.ledger().select("batch_id").distinct()
 
-    def read(self) -> DataFrame:
-        """Committed rows (without the bookkeeping columns)."""
-        cols = [f.name for f in self.schema.fields]
-        if not path_exists(self.spark, self.rows_path):
-            return self.spark.createDataFrame([], self.schema)
+    def _committed_rows(self) -> DataFrame:
         full = T.StructType([*self.schema.fields, T.StructField("batch_id", T.StringType()), T.StructField("load_id", T.StringType())])
+        if not path_exists(self.spark, self.rows_path):
+            return self.spark.createDataFrame([], full)
         rows = self.spark.read.schema(full).parquet(self.rows_path)
         committed = self.ledger().select("load_id").distinct()
-        return rows.join(committed, "load_id", "left_semi").select(*cols)
+        return rows.join(committed, "load_id", "left_semi")
+
+    def read(self) -> DataFrame:
+        """Committed rows (without the bookkeeping columns)."""
+        return self._committed_rows().select(*[f.name for f in self.schema.fields])
 
     def _write(self, rows: DataFrame, batch_id, load_id: str) -> None:
         cols = [f.name for f in self.schema.fields]
@@ -100,5 +102,6 @@ class TripTable:
         """Write one load under a caller-chosen ID, replacing an earlier attempt of it."""
         self._write(rows, F.col(batch_col), load_id)
 
-    def loaded_batches(self, load_id: str) -> DataFrame:
-        return self.ledger().where(F.col("load_id") == load_id).select("batch_id").distinct()
+    def read_batches(self) -> DataFrame:
+        """Committed rows with the ``batch_id`` and ``load_id`` that they came with."""
+        return self._committed_rows()

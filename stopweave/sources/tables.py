@@ -47,11 +47,22 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
+SAVED_PAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("save_id", T.LongType(), False),
+        T.StructField("vehicle_id", T.StringType(), False),
+        T.StructField("service_date", T.DateType(), False),
+        T.StructField("saved_at", T.TimestampType(), False),
+        T.StructField("html", T.StringType(), True),
+    ]
+)
+
 SCHEMAS = {
     "vehicle_roster": ROSTER_SCHEMA,
     "stop_pages": PAGE_SCHEMA,
     "landing_files": LANDING_FILE_SCHEMA,
     "stop_messages": MESSAGE_SCHEMA,
+    "saved_pages": SAVED_PAGE_SCHEMA,
 }
 
 
@@ -104,3 +115,7 @@ def landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stop_messages")
+
+
+def saved_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "saved_pages")

@@ -296,7 +296,7 @@ def test_cell_text_matches_standard_unescape(spark, raw, text):
     assert got == text == html.unescape(__import__("re").sub("<[^>]*>", "", raw)).strip()
 
 
-def test_irregular_markup_route(spark):
+def test_irregular_markup(spark):
     # Irregular page made up for the test: a comment, a script holding a table tag,
     # a nested table and character references.
     body = (
@@ -307,8 +307,8 @@ def test_irregular_markup_route(spark):
     )
     df = pages_df(spark, [body])
     # Three tables (the nested one counts): the nested table takes "Trip 6" and has one row.
-    assert P.page_records(df, irregular_markup=True).count() == 0
-    out = P.extract_pages(df, irregular_markup=True).first()
+    assert P.page_records(df).count() == 0
+    out = P.extract_pages(df).first()
     assert (out.error_table, out.error_reason) == (1, "no_data_row")
     from stopweave.operators.html_fallback import parse_document
 
