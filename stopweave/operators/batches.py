@@ -43,8 +43,9 @@ class Judgement:
     ``records``: batch columns, ``seq``, ``trip_id``, ``fields``, ``typed``
     (struct of typed fields), ``violated`` (rule mask), ``raw_kept``,
     ``typed_first`` and the batch's ``accepted`` and ``first_rule``.
-    ``verdicts``: batch columns, ``records``, ``kept``, ``accepted``,
-    ``first_rule``, ``missing`` (known fields absent from the whole batch).
+    ``verdicts``: batch columns, ``records``, ``kept``, ``accepted``, ``stored``
+    (trip rows that the batch loads), ``first_rule``, ``missing`` (known fields
+    absent from the whole batch).
     """
 
     records: DataFrame
@@ -100,6 +101,7 @@ def verdicts_of(typed: DataFrame, batch_cols: tuple[str, ...]) -> DataFrame:
     agg = typed.groupBy(*batch_cols).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if("raw_kept").alias("kept"),
+        F.count_if("typed_first").alias("trips"),
         F.bit_or("present").alias("present"),
         F.bit_or(F.when(F.col("raw_kept"), F.col("violated")).otherwise(F.lit(0))).alias("violated_any"),
     )
@@ -110,6 +112,7 @@ def verdicts_of(typed: DataFrame, batch_cols: tuple[str, ...]) -> DataFrame:
         "records",
         "kept",
         (failed == 0).alias("accepted"),
+        F.when(failed == 0, F.col("trips")).otherwise(F.lit(0)).cast("bigint").alias("stored"),
         first_rule(failed).alias("first_rule"),
         rule_names(absent).alias("missing"),
     )
@@ -133,9 +136,9 @@ def judge_batches(
     return Judgement(records=joined, verdicts=verdicts, batch_cols=batch_cols, cached=typed if cache else None)
 
 
-def kept_records(j: Judgement) -> DataFrame:
-    """Records that survive the raw ``trip_id`` dedup, with their violations in rule order."""
-    return j.records.where("raw_kept").withColumn("violations", rule_names(F.col("violated")))
+def kept_records(typed: DataFrame) -> DataFrame:
+    """Of typed records, those that survive the raw ``trip_id`` dedup, with their violations in rule order."""
+    return typed.where("raw_kept").withColumn("violations", rule_names(F.col("violated")))
 
 
 def projected(j: Judgement) -> DataFrame:

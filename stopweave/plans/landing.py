@@ -30,6 +30,11 @@ def judged(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) ->
     return B.judge_batches(_records(spark, tables_dir, keep), BATCH, keep)
 
 
+def _kept(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that survive the raw dedup. They need no verdict, so files are parsed once."""
+    return B.kept_records(B.type_records(_records(spark, tables_dir), BATCH))
+
+
 # ---------------------------------------------------------------- decoding
 
 
@@ -84,11 +89,11 @@ def decode_service_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_raw_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.kept_records(judged(spark, tables_dir)).select("path", "seq", "trip_id")
+    return _kept(spark, tables_dir).select("path", "seq", "trip_id")
 
 
 def record_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.kept_records(judged(spark, tables_dir)).select("path", "seq", "violations")
+    return _kept(spark, tables_dir).select("path", "seq", "violations")
 
 
 def required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,7 +120,7 @@ def rule_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rejected_files")
     )
     violating = (
-        B.kept_records(j)
+        _kept(spark, tables_dir)
         .select(F.explode("violations").alias("rule"))
         .groupBy("rule")
         .agg(F.count(F.lit(1)).alias("violating_records"))
@@ -158,7 +163,7 @@ def row_level_trip_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def typed_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct raw trip ID strings of one file that type to the same number."""
-    kept = B.kept_records(judged(spark, tables_dir)).where(F.col("typed.trip_id").isNotNull())
+    kept = _kept(spark, tables_dir).where(F.col("typed.trip_id").isNotNull())
     return (
         kept.groupBy("path", F.col("typed.trip_id").alias("trip_id"))
         .agg(F.array_sort(F.collect_set("trip_id")).alias("raw_ids"))
@@ -245,9 +250,8 @@ def build_load_report(files: DataFrame, j: B.Judgement) -> DataFrame:
     classified = L.classify_files(files.where(L.is_json_name(F.col("path")))).select(
         "path", "reason", F.col("shape.length").alias("length")
     )
-    stored = B.trip_rows(j).groupBy("path").agg(F.count(F.lit(1)).alias("stored"))
-    verdicts = j.verdicts.select("path", "kept", "accepted", "first_rule")
-    joined = classified.join(verdicts, "path", "left").join(stored, "path", "left")
+    verdicts = j.verdicts.select("path", "kept", "accepted", "stored", "first_rule")
+    joined = classified.join(verdicts, "path", "left")
     status = (
         F.when(F.col("reason").isNotNull(), F.lit("bad_file"))
         .when(F.col("length") == 0, F.lit("empty"))
@@ -285,7 +289,7 @@ def vehicle_number_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     points at a vehicle swap or a page filed under the wrong vehicle, which the
     loader would load under the record's number.
     """
-    kept = B.kept_records(judged(spark, tables_dir))
+    kept = B.kept_records(judged(spark, tables_dir).records)
     file_vehicle = L.path_vehicle(F.col("path"))
     named = kept.select(
         "path",

@@ -149,9 +149,8 @@ def load_micro_batch(
                 F.count_if(~F.col("ok")).alias("dead_letters"),
                 F.count_if("ok").alias("records"),
             )
-            verdicts = judged.verdicts.select("batch_start", "kept", "accepted", "first_rule")
-            stored = rows.groupBy("batch_start").agg(F.count(F.lit(1)).alias("stored"))
-            report = counts.join(verdicts, "batch_start", "left").join(stored, "batch_start", "left").select(
+            verdicts = judged.verdicts.select("batch_start", "kept", "accepted", "stored", "first_rule")
+            report = counts.join(verdicts, "batch_start", "left").select(
                 "batch_start",
                 "deliveries",
                 "dead_letters",
