@@ -20,8 +20,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop lines that ten documents or more hold; documents stay, and null texts stay null."""
-    kept = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs))
+    """Keep lines that ten documents or more hold in the first of them only.
+
+    Documents that have nothing left go, since others hold all their lines. Texts
+    that were null or blank before stay as they are.
+    """
+    kept = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs, keep_first=True))
+    kept = kept.where((F.col("n_dropped") == 0) | (F.btrim("kept_text", F.lit(line_dedup.WHITE_SPACE)) != ""))
     text = F.when(F.col("text").isNotNull(), F.col("kept_text"))
     return kept.withColumns({"text": text, "n_chars": F.char_length(text).cast("long")}).select(docs.columns)
 

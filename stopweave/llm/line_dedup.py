@@ -37,7 +37,9 @@ def _identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.withColumns({"__id": F.xxhash64(F.lit("id"), id_col), "__text": F.xxhash64(F.lit("text"), text_col)})
 
 
-def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 10, min_chars: int = 1) -> DataFrame:
+def keep_bitmaps(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 10, min_chars: int = 1, keep_first: bool = False
+) -> DataFrame:
     """Keep bitmaps of the documents that lose lines: ``__id``, ``__text``, ``n_dropped``, ``keep``.
 
     A line goes, in every document, when ``min_docs`` documents or more hold it
@@ -45,16 +47,20 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``keep[i / 64]`` is 0 if line ``i`` goes. Words after the last dropped line,
     and documents that keep every line, are left out: all their bits would be 1.
 
+    With ``keep_first``, the document with the smallest id keeps the line. So of
+    copies of one text, the same one keeps all lines that no earlier document has.
+
     An empty table gives no rows. A line that a document repeats counts once.
     Line hashes have 96 bits, so different lines don't meet in practice.
     """
+    own = ["own"] if keep_first else []
     lines = (
         _identified(docs, id_col, text_col)
-        .select(*_DOCUMENT, F.posexplode(lines_of(F.col(text_col))).alias("pos", "line"))
-        .select(*_DOCUMENT, "pos", line_key(F.col("line")).alias("key"))
+        .select(*_DOCUMENT, *(F.col(id_col).alias(c) for c in own), F.posexplode(lines_of(F.col(text_col))).alias("pos", "line"))
+        .select(*_DOCUMENT, *own, "pos", line_key(F.col("line")).alias("key"))
         .where(F.char_length("key") >= min_chars)
         .select(
-            *_DOCUMENT, "pos", F.xxhash64("key").alias("h"), F.hash("key").alias("h2"), F.pmod("__id", F.lit(SALTS)).cast("int").alias("salt")
+            *_DOCUMENT, *own, "pos", F.xxhash64("key").alias("h"), F.hash("key").alias("h2"), F.pmod("__id", F.lit(SALTS)).cast("int").alias("salt")
         )
     )
     part = ("h", "h2", "salt")
@@ -65,17 +71,22 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     stream = Window.partitionBy(*part).orderBy(*_DOCUMENT, "pos")
     first = F.coalesce(F.lag(document).over(stream) != document, F.lit(True))
     # A line has one row per range here, so counting and joining spread it as well.
+    line = Window.partitionBy("h", "h2")
+    holder = F.struct(*own, *_DOCUMENT)
     repeated = (
-        ordered.select(*part, first.cast("long").alias("first"))
+        ordered.select(*part, first.cast("long").alias("first"), *([holder.alias("holder")] if keep_first else []))
         .groupBy(*part)
-        .agg(F.sum("first").alias("first"))
-        .select(*part, F.sum("first").over(Window.partitionBy("h", "h2")).alias("n_docs"))
+        .agg(F.sum("first").alias("first"), *([F.min("holder").alias("holder")] if keep_first else []))
+        .select(*part, F.sum("first").over(line).alias("n_docs"), *([F.min("holder").over(line).alias("holder")] if keep_first else []))
         .where(F.col("n_docs") >= min_docs)
     )
+    if keep_first:
+        dropped = lines.join(repeated, list(part)).where(holder != F.col("holder"))
+    else:
+        dropped = lines.join(repeated, list(part), "left_semi")
     bit = F.expr("shiftleft(1L, pos % 64)")
     return (
-        lines.join(repeated, list(part), "left_semi")
-        .groupBy(*_DOCUMENT, F.expr("pos div 64").cast("int").alias("word"))
+        dropped.groupBy(*_DOCUMENT, F.expr("pos div 64").cast("int").alias("word"))
         .agg(F.bit_or(bit).alias("dropped"))
         .groupBy(*_DOCUMENT)
         .agg(F.sum(F.bit_count("dropped")).alias("n_dropped"), F.sort_array(F.collect_list(F.struct("word", "dropped"))).alias("words"))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stopweave.llm import bpe, decontaminate, line_dedup, lm_score, neighbours, ngram_join, passages, quality, sharding
 from stopweave.llm.html_text import main_text
 
@@ -58,6 +59,14 @@ def test_lines_of_many_documents_go(docs, empty):
     assert line_dedup.keep_bitmaps(empty).count() == 0
 
 
+def test_one_of_many_copies_keeps_its_lines(spark):
+    story = "First line\n\nSecond line"
+    texts = [None, " ", *[story] * 12, "Second line\nown", "only here"]
+    rows = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_lines(spark, rows, "").collect()}
+    assert kept == {0: None, 1: " ", 2: story, 14: "own", 15: "only here"}
+
+
 def test_similar_documents_match_all_pairs(docs, empty):
     def shingles(text):
         words = (text or "").encode().lower().split()
