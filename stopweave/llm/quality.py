@@ -3,8 +3,8 @@
 Several cheap labellers vote on every document, and they overlap. Expectation
 maximisation over their vote patterns, counted in the whole corpus, estimates how
 accurate each one is, and turns a document's votes into the probability that it
-is bad. Those posteriors train a linear scorer on hashed words, which makes the
-decision. Two such models are fitted: one for junk and one for abuse.
+is bad. Those posteriors, and labels where there are any, train a linear scorer
+on hashed words, which makes the decision. Two such models are fitted: one for junk and one for abuse.
 """
 
 from __future__ import annotations
@@ -24,12 +24,12 @@ from stopweave.llm.words import alphanumeric_words, hash_words
 INSULTS = frozenset(b"clown disgusting idiot loser moron pathetic scum stupid trash worthless".split())
 
 KINDS = ("junk", "abuse")
-#: Word beginnings, in bytes, by which the abuse labellers and the scorer know words.
-STEMS = (4, 5)
-#: A word beginning marks abuse if so many labelled documents have it, nearly all of them abusive.
-STEM_DOCUMENTS, STEM_PRECISION = 5, 0.9
-#: Word beginnings that the labellers use at most; the most frequent ones first.
-MAX_STEMS = 5_000
+#: The abuse labellers and the scorer know words as a whole (None), and by beginnings of so many bytes.
+FORMS = (None, 4, 5)
+#: A form of a word marks abuse if so many labelled documents have it, nearly all of them abusive.
+FORM_DOCUMENTS, FORM_PRECISION = 5, 0.9
+#: Forms that the labellers use at most; the most frequent ones first.
+MAX_FORMS = 5_000
 #: Documents that the scorer is fitted on at most.
 TRAINING_DOCUMENTS = 12_000
 #: Cells of the scorer's hashed weights.
@@ -43,8 +43,10 @@ BELIEF = 0.02
 _SIGNALS = "struct<junk: string, abuse: string, features: array<int>>"
 
 
-def _stems(words: list[bytes]) -> set[bytes]:
-    return {w[:n] for w in set(words) for n in STEMS if len(w) >= n}
+def word_forms(words: list[bytes]) -> list[np.ndarray]:
+    """Hashes of the distinct words and of their beginnings: an array for each of ``FORMS``, which share no hash."""
+    distinct = set(words)
+    return [hash_words(list({w[:n] for w in distinct if len(w) >= (n or 0)})) + np.uint64(n or 0) for n in FORMS]
 
 
 def junk_votes(text: str, words: list[bytes]) -> str:
@@ -72,63 +74,71 @@ def junk_votes(text: str, words: list[bytes]) -> str:
     )
 
 
-def abuse_votes(words: list[bytes], stems: frozenset[bytes]) -> str:
-    """One letter per labeller: listed insults, and word beginnings learned from labelled documents."""
+def abuse_votes(words: list[bytes], forms: list[np.ndarray], learned: np.ndarray) -> str:
+    """One letter per labeller: listed insults, and each form of words, of which ``learned`` has the abusive ones in order."""
+    listed = not INSULTS.isdisjoint(words)
     if not words:
-        return "---"
-    known = _stems(words) & stems
-    votes = "g" if INSULTS.isdisjoint(words) else "b"
-    for length in STEMS:
-        # With nothing learned, there is no opinion.
-        votes += "b" if any(len(s) == length for s in known) else "g" if stems else "-"
+        return "-" * (1 + len(FORMS))
+    if not len(learned):
+        # The list is all there is, so its silence counts as good.
+        return ("b" if listed else "g") + "-" * len(FORMS)
+    votes = "b" if listed else "-"
+    for length, own in zip(FORMS, forms):
+        place = np.minimum(np.searchsorted(learned, own), len(learned) - 1)
+        # Abusive words can begin like harmless ones, so only the lack of whole ones is good.
+        votes += "b" if (learned[place] == own).any() else "-" if length else "g"
     return votes
 
 
-def _signals(text: Column, stems: frozenset[bytes], with_features: bool) -> Column:
+def _signals(text: Column, learned: np.ndarray, with_features: bool) -> Column:
     @F.arrow_udf(_SIGNALS)
     def signals(texts: pa.Array) -> pa.Array:
         out = []
         for value in texts.to_pylist():
             words = alphanumeric_words(value)
-            junk, abuse = junk_votes(value or "", words), abuse_votes(words, stems)
-            out.append({"junk": junk, "abuse": abuse, "features": features(words, junk, abuse) if with_features else None})
+            forms = word_forms(words)
+            junk, abuse = junk_votes(value or "", words), abuse_votes(words, forms, learned)
+            out.append({"junk": junk, "abuse": abuse, "features": features(forms, junk, abuse) if with_features else None})
         return pa.array(out, pa.struct([("junk", pa.string()), ("abuse", pa.string()), ("features", pa.list_(pa.int32()))]))
 
     return signals(text)
 
 
-def features(words: list[bytes], *votes: str) -> np.ndarray:
-    """Cells of a document's votes, which come first, and of its word beginnings."""
+def features(forms: list[np.ndarray], *votes: str) -> np.ndarray:
+    """Cells of a document's votes, which come first, and of its words and their beginnings."""
     cast = [3 * i + "bg-".index(v) for i, v in enumerate("".join(votes))]
-    stems = np.unique(hash_words(sorted(_stems(words))) % np.uint64(CELLS - VOTE_CELLS)).astype(np.int32) + VOTE_CELLS
-    return np.concatenate([np.array(cast, np.int32), stems.astype(np.int32)])
+    cells = np.unique(np.concatenate(forms) % np.uint64(CELLS - VOTE_CELLS)).astype(np.int32) + VOTE_CELLS
+    return np.concatenate([np.array(cast, np.int32), cells.astype(np.int32)])
 
 
 def strengths(cells: np.ndarray) -> np.ndarray:
-    """A vote counts in full; word beginnings share one weight, so that long texts don't drown the votes."""
+    """A vote counts in full; words and their beginnings share one weight, so that long texts don't drown the votes."""
     votes = cells < VOTE_CELLS
     return np.where(votes, 1.0, 1 / np.sqrt(max(1, len(cells) - votes.sum())))
 
 
-def abusive_stems(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> frozenset[bytes]:
-    """Word beginnings found almost only in documents labelled toxic, at most ``MAX_STEMS``."""
+def _toxic(labels: DataFrame, id_col: str) -> DataFrame:
+    return labels.groupBy(id_col).agg(F.max("toxic").alias("__toxic")).where("__toxic is not null")
 
-    @F.arrow_udf("array<binary>")
-    def stems(texts: pa.Array) -> pa.Array:
-        return pa.array([sorted(_stems(alphanumeric_words(t))) for t in texts.to_pylist()], pa.list_(pa.binary()))
 
-    toxic = labels.groupBy(id_col).agg(F.max("toxic").alias("__toxic")).where("__toxic is not null")
+def abusive_forms(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> np.ndarray:
+    """Hashes of words and word beginnings found almost only in documents labelled toxic, at most ``MAX_FORMS``, in order."""
+
+    @F.arrow_udf("array<long>")
+    def forms(texts: pa.Array) -> pa.Array:
+        return pa.array([np.concatenate(word_forms(alphanumeric_words(t))).view(np.int64) for t in texts.to_pylist()], pa.list_(pa.int64()))
+
     found = (
         docs.select(id_col, text_col)
-        .join(toxic, id_col)
-        .select("__toxic", F.explode(stems(F.col(text_col))).alias("stem"))
-        .groupBy("stem")
+        .join(_toxic(labels, id_col), id_col)
+        .select("__toxic", F.explode(forms(F.col(text_col))).alias("form"))
+        .groupBy("form")
         .agg(F.sum("__toxic").alias("toxic"), F.count("*").alias("n"))
-        .where((F.col("toxic") >= STEM_DOCUMENTS) & (F.col("toxic") >= STEM_PRECISION * F.col("n")))
-        .orderBy(F.desc("toxic"), "stem")
-        .limit(MAX_STEMS)
+        .where((F.col("toxic") >= FORM_DOCUMENTS) & (F.col("toxic") >= FORM_PRECISION * F.col("n")))
+        .orderBy(F.desc("toxic"), "form")
+        .limit(MAX_FORMS)
     )
-    return frozenset(bytes(row["stem"]) for row in found.collect())
+    return np.sort(found.select("form").toArrow().column(0).to_numpy().view(np.uint64))
 
 
 def expectation_maximisation(patterns: dict[str, int], rounds: int = 50) -> dict[str, float]:
@@ -193,13 +203,14 @@ def classify(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "do
     """Add ``junk`` and ``abuse`` (probabilities) and ``keep`` (both under one half) to every document.
 
     ``labels`` (``doc_id``, ``toxic``) teaches the abuse labellers words they don't
-    know; without it they know common English insults. Votes are counted over all
+    know, and the scorer what its documents are; without it they know common English
+    insults. Votes are counted over all
     documents; the scorer is fitted on at most ``TRAINING_DOCUMENTS`` of them, chosen
     by a hash. Null and empty texts, and texts without words, get no votes and stay.
     """
     spark = docs.sparkSession
-    stems = abusive_stems(docs, labels, text_col, id_col) if labels is not None else frozenset()
-    voted = docs.select(_signals(F.col(text_col), stems, False).alias("s"))
+    learned = abusive_forms(docs, labels, text_col, id_col) if labels is not None else np.empty(0, np.uint64)
+    voted = docs.select(_signals(F.col(text_col), learned, False).alias("s"))
     counted = voted.groupBy("s.junk", "s.abuse").count().collect()
     posteriors = []
     for kind in KINDS:
@@ -210,8 +221,11 @@ def classify(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "do
     n = sum(row["count"] for row in counted)
     share = min(1.0, TRAINING_DOCUMENTS / max(n, 1))
     chosen = docs.where(F.pmod(F.xxhash64(id_col, text_col), F.lit(1_000_000)) < int(share * 1_000_000) + 1).limit(TRAINING_DOCUMENTS)
-    sample = chosen.select(_signals(F.col(text_col), stems, True).alias("s")).select("s.*").collect()
-    targets = np.array([[posteriors[0][r["junk"]], posteriors[1][r["abuse"]]] for r in sample]).reshape(-1, len(KINDS))
+    signals = chosen.select(id_col, _signals(F.col(text_col), learned, True).alias("s"))
+    known = signals.withColumn("__toxic", F.lit(None)) if labels is None else signals.join(_toxic(labels, id_col), id_col, "left")
+    sample = known.select("s.*", "__toxic").collect()
+    abusive = [posteriors[1][r["abuse"]] if r["__toxic"] is None else r["__toxic"] for r in sample]
+    targets = np.array([[posteriors[0][r["junk"]], a] for r, a in zip(sample, abusive)], float).reshape(-1, len(KINDS))
     model = spark.sparkContext.broadcast(fit_scorer([np.array(r["features"], np.int64) for r in sample], targets))
 
     @F.arrow_udf("struct<junk: double, abuse: double>")
@@ -219,7 +233,8 @@ def classify(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "do
         out = []
         for value in texts.to_pylist():
             words = alphanumeric_words(value)
-            own = model.value.score(features(words, junk_votes(value or "", words), abuse_votes(words, stems))) if words else (0.0, 0.0)
+            forms = word_forms(words)
+            own = model.value.score(features(forms, junk_votes(value or "", words), abuse_votes(words, forms, learned))) if words else (0.0, 0.0)
             out.append({"junk": float(own[0]), "abuse": float(own[1])})
         return pa.array(out, pa.struct([("junk", pa.float64()), ("abuse", pa.float64())]))
 

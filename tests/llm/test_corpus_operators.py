@@ -142,6 +142,17 @@ def test_classifier_finds_junk_and_abuse(spark, empty):
     assert quality.classify(empty.drop("keep")).count() == 0
 
 
+def test_classifier_learns_whole_words_from_labels(spark):
+    # Made-up words: abusive and harmless ones begin alike, and only some documents have labels.
+    pick = np.random.default_rng(2)
+    word = lambda ending: f"{pick.choice(['velor', 'tasil', 'morun', 'pekad'])}{pick.integers(4)}{ending}"
+    texts = [" ".join(word("ix" if i % 8 == 0 and k % 5 == 0 else "an") for k in range(40)) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i in range(200)], "doc_id long, toxic int")
+    kept = {r["doc_id"] for r in quality.classify(docs, labels).where("keep").collect()}
+    assert kept == {i for i in range(400) if i % 8}
+
+
 def test_neighbours_match_brute_force(spark):
     vectors = np.random.default_rng(1).standard_normal((300, 8)).astype(np.float32)
     vectors[5] = vectors[0]
