@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopweave.llm.words import alphanumeric_words, hash_words
+from stopweave.session import checkpoint_root
 
 # Common English insults.
 INSULTS = frozenset(b"clown disgusting idiot loser moron pathetic scum stupid trash worthless".split())
@@ -26,12 +27,14 @@ INSULTS = frozenset(b"clown disgusting idiot loser moron pathetic scum stupid tr
 KINDS = ("junk", "abuse")
 #: The abuse labellers and the scorer know words as a whole (None), and by beginnings of so many bytes.
 FORMS = (None, 4, 5)
-#: A form of a word marks abuse if so many labelled documents have it, nearly all of them abusive.
-FORM_DOCUMENTS, FORM_PRECISION = 5, 0.9
-#: Forms that the labellers use at most; the most frequent ones first.
-MAX_FORMS = 5_000
+#: A form of a word marks abuse if so large a share of the labelled texts that have it are abusive, and more than chance explains.
+FORM_PRECISION = 0.9
+#: Counted once for every text; no word has this hash in practice.
+ANY_FORM = 0
 #: Documents that the scorer is fitted on at most.
 TRAINING_DOCUMENTS = 12_000
+#: Training documents that the scorer's fit takes at a time.
+BLOCK = 1_000
 #: Cells of the scorer's hashed weights.
 CELLS = 1 << 18
 #: The first cells are for votes.
@@ -40,7 +43,7 @@ BAD = 0.5
 #: Weight, as a share of all documents, of the belief that labellers are mostly right.
 BELIEF = 0.02
 
-_SIGNALS = "struct<junk: string, abuse: string, features: array<int>>"
+_SIGNALS = "struct<junk: string, abuse: string, features: binary>"
 
 
 def word_forms(words: list[bytes]) -> list[np.ndarray]:
@@ -98,8 +101,8 @@ def _signals(text: Column, learned: np.ndarray, with_features: bool) -> Column:
             words = alphanumeric_words(value)
             forms = word_forms(words)
             junk, abuse = junk_votes(value or "", words), abuse_votes(words, forms, learned)
-            out.append({"junk": junk, "abuse": abuse, "features": features(forms, junk, abuse) if with_features else None})
-        return pa.array(out, pa.struct([("junk", pa.string()), ("abuse", pa.string()), ("features", pa.list_(pa.int32()))]))
+            out.append({"junk": junk, "abuse": abuse, "features": features(forms, junk, abuse).tobytes() if with_features else None})
+        return pa.array(out, pa.struct([("junk", pa.string()), ("abuse", pa.string()), ("features", pa.binary())]))
 
     return signals(text)
 
@@ -121,23 +124,51 @@ def _toxic(labels: DataFrame, id_col: str) -> DataFrame:
     return labels.groupBy(id_col).agg(F.max("toxic").alias("__toxic")).where("__toxic is not null")
 
 
+def least_significant(sizes: dict[int, int], share: float) -> tuple[int, float]:
+    """How many texts must have a form of a word, and how much evidence it needs, for chance to bring about one such form at most.
+
+    ``sizes`` has the number of forms by how many texts have them, and ``share`` is
+    the toxic share of all texts. Forms too rare to reach the evidence, even if all
+    their texts are toxic, are not tested, so they don't raise it for the others.
+    """
+    n, tested = 1, sum(sizes.values())
+    while tested and n * -np.log(share) < np.log(tested):
+        tested -= sizes.get(n, 0)
+        n += 1
+    return n, float(np.log(max(tested, 1)))
+
+
 def abusive_forms(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> np.ndarray:
-    """Hashes of words and word beginnings found almost only in documents labelled toxic, at most ``MAX_FORMS``, in order."""
+    """Hashes of all words and word beginnings found almost only in texts labelled toxic, in order.
+
+    Copies of a text count once. The list takes eight bytes a form.
+    """
 
     @F.arrow_udf("array<long>")
     def forms(texts: pa.Array) -> pa.Array:
         return pa.array([np.concatenate(word_forms(alphanumeric_words(t))).view(np.int64) for t in texts.to_pylist()], pa.list_(pa.int64()))
 
-    found = (
+    checkpoint_root(docs.sparkSession)
+    counts = (
         docs.select(id_col, text_col)
         .join(_toxic(labels, id_col), id_col)
-        .select("__toxic", F.explode(forms(F.col(text_col))).alias("form"))
+        .groupBy(text_col)
+        .agg((F.avg("__toxic") >= 0.5).cast("long").alias("__toxic"))
+        .select("__toxic", F.explode(F.concat(F.array(F.lit(ANY_FORM).cast("long")), forms(F.col(text_col)))).alias("form"))
         .groupBy("form")
         .agg(F.sum("__toxic").alias("toxic"), F.count("*").alias("n"))
-        .where((F.col("toxic") >= FORM_DOCUMENTS) & (F.col("toxic") >= FORM_PRECISION * F.col("n")))
-        .orderBy(F.desc("toxic"), "form")
-        .limit(MAX_FORMS)
+        .checkpoint()
     )
+    texts = counts.where(F.col("form") == ANY_FORM).first()
+    if texts is None or not 0 < texts["toxic"] < texts["n"]:
+        return np.empty(0, np.uint64)
+    share = texts["toxic"] / texts["n"]
+    words = counts.where(F.col("form") != ANY_FORM)
+    least, evidence = least_significant({r["n"]: r["count"] for r in words.groupBy("n").count().collect()}, share)
+    clean = F.col("n") - F.col("toxic")
+    # The bound on the chance of so many toxic texts among n, as a logarithm.
+    surprise = F.col("toxic") * F.log(F.col("toxic") / (F.col("n") * share)) + F.when(clean > 0, clean * F.log(clean / (F.col("n") * (1 - share)))).otherwise(0)
+    found = words.where((F.col("n") >= least) & (F.col("toxic") >= FORM_PRECISION * F.col("n")) & (F.col("toxic") > share * F.col("n")) & (surprise >= evidence))
     return np.sort(found.select("form").toArrow().column(0).to_numpy().view(np.uint64))
 
 
@@ -182,20 +213,24 @@ def fit_scorer(rows: list[np.ndarray], targets: np.ndarray, rounds: int = 60, ra
     scorer = Scorer(np.zeros((len(KINDS), CELLS)), np.full(len(KINDS), -1.0))
     if not rows:
         return scorer
-    cells = np.concatenate(rows)
-    used, place = np.unique(cells, return_inverse=True)
-    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    values = np.concatenate([strengths(r) for r in rows])
+    # Block by block: arrays as long as all texts of the sample would fill the driver's memory.
+    blocks = []
+    for start in range(0, len(rows), BLOCK):
+        own = rows[start : start + BLOCK]
+        blocks.append((start, len(own), np.concatenate(own), np.repeat(np.arange(len(own), dtype=np.int32), [len(r) for r in own]), np.concatenate([strengths(r) for r in own])))
     for k in range(len(KINDS)):
-        weights, squares, bias = np.zeros(len(used)), np.full(len(used), 1e-8), -1.0
+        weights, squares, bias = np.zeros(CELLS), np.full(CELLS, 1e-8), -1.0
         for _ in range(rounds):
-            score = np.bincount(owner, weights=weights[place] * values, minlength=len(rows)) + bias
-            error = (1 / (1 + np.exp(-np.clip(score, -50, 50))) - targets[:, k]) / len(rows)
-            slope = np.bincount(place, weights=error[owner] * values, minlength=len(used)) + decay * weights
+            slope, total = decay * weights, 0.0
+            for start, n, cells, owner, values in blocks:
+                score = np.bincount(owner, weights=weights[cells] * values, minlength=n) + bias
+                error = (1 / (1 + np.exp(-np.clip(score, -50, 50))) - targets[start : start + n, k]) / len(rows)
+                slope += np.bincount(cells, weights=error[owner] * values, minlength=CELLS)
+                total += error.sum()
             squares += slope**2
             weights -= rate * slope / np.sqrt(squares)
-            bias -= rate * error.sum() * 4
-        scorer.weights[k, used], scorer.bias[k] = weights, bias
+            bias -= rate * total * 4
+        scorer.weights[k], scorer.bias[k] = weights, bias
     return scorer
 
 
@@ -226,7 +261,7 @@ def classify(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "do
     sample = known.select("s.*", "__toxic").collect()
     abusive = [posteriors[1][r["abuse"]] if r["__toxic"] is None else r["__toxic"] for r in sample]
     targets = np.array([[posteriors[0][r["junk"]], a] for r, a in zip(sample, abusive)], float).reshape(-1, len(KINDS))
-    model = spark.sparkContext.broadcast(fit_scorer([np.array(r["features"], np.int64) for r in sample], targets))
+    model = spark.sparkContext.broadcast(fit_scorer([np.frombuffer(r["features"], np.int32) for r in sample], targets))
 
     @F.arrow_udf("struct<junk: double, abuse: double>")
     def score(texts: pa.Array) -> pa.Array:

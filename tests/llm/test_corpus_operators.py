@@ -153,6 +153,18 @@ def test_classifier_learns_whole_words_from_labels(spark):
     assert kept == {i for i in range(400) if i % 8}
 
 
+def test_abusive_words_are_all_learned_and_copies_count_once(spark):
+    # Made-up words: 6,000 stand in for abuse, and one labelled text with many copies has rare harmless ones.
+    abuse = [f"{i}ix" for i in range(6000)]
+    toxic = [" ".join([*abuse, f"t{i}"]) for i in range(12)] + ["some rare harmless words"] * 50
+    texts = [*toxic, *(f"clean text {i}" for i in range(100))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < len(toxic))) for i in range(len(texts))], "doc_id long, toxic int")
+    learned = set(quality.abusive_forms(docs, labels).tolist())
+    whole = lambda words: set(quality.word_forms([w.encode() for w in words])[0].tolist())
+    assert whole(abuse) <= learned and not whole(["some", "rare", "harmless", "words"]) & learned
+
+
 def test_neighbours_match_brute_force(spark):
     vectors = np.random.default_rng(1).standard_normal((300, 8)).astype(np.float32)
     vectors[5] = vectors[0]
