@@ -10,7 +10,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopweave.llm import bpe, decontaminate, html_text, line_dedup, lm_score, neighbours, ngram_join, passages, quality, sharding
+from stopweave.llm import (
+    bpe,
+    decontaminate,
+    html_text,
+    line_dedup,
+    lm_score,
+    neighbours,
+    ngram_join,
+    passages,
+    quality,
+    sequence_packing,
+    sharding,
+    token_alignment,
+    vocabularies,
+)
 from stopweave.session import run_dir
 from stopweave.sources.tables import table_path
 
@@ -112,3 +126,25 @@ def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFram
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth id."""
     return neighbours.nearest_neighbours(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a sentencepiece vocabulary line up in every document."""
+    a_file, b_file = (vocabularies.read_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    pair = token_alignment.TokenizerPair.of(a_file, b_file)
+    docs, path = read(spark, tables_dir, "documents").select(F.col("doc_id").cast("long"), "text"), run_dir(spark, "token-alignment")
+    token_alignment.align_tokens(docs, pair).select(
+        "doc_id",
+        "n_a",
+        "n_b",
+        F.size("links").cast("long").alias("n_groups"),
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
+        "links",
+    ).write.parquet(path)
+    return token_alignment.score_links(spark.read.parquet(path), pair, len(vocabularies.piece_tokens(b_file).labels))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents, tokenized and packed into training sequences of 2,048 tokens."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return sequence_packing.pack_documents(docs, vocabularies.read_file("byte_bpe_50k.json", tokenizer_dir), run_dir(spark, "sequence-packing"))
