@@ -19,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopweave.llm.skew import join_busy
+from stopweave.session import checkpoint_root
+
 #: Name of the root.
 ROOT = bytes(16)
-#: A node is busy if more than one in so many nodes are its children. There can't be more busy nodes than this.
-BUSY = 1000
 #: Characters of conversation ids that are hashed at a time.
 LIST_CHARS = 1 << 20
 
@@ -122,16 +123,6 @@ def end_lists(ends: DataFrame) -> DataFrame:
     return texts.repartition("node").sortWithinPartitions("node", "first").select("node", "ids").mapInArrow(digest, "node binary, ends_sha256 string")
 
 
-def _with_parents(nodes: DataFrame) -> DataFrame:
-    """Add ``parent_conv_id``. The few nodes that very many others hang on are broadcast, so that no task gets all of those."""
-    total = nodes.count()
-    parents = nodes.where("n_children > 0").select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"), "n_children")
-    busy = F.col("n_children") * BUSY > total
-    few, many = (F.broadcast(parents.where(busy).drop("n_children")), parents.where(~busy).drop("n_children"))
-    rest = nodes.join(few.select("parent"), "parent", "left_anti")
-    return nodes.join(few, "parent").unionByName(rest.join(many, "parent", "left"))
-
-
 def prefix_tree(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     """The tree's nodes: ``conv_id, depth, parent_conv_id, n_convs, n_children, n_leaves, saved_tokens, ends_sha256``.
 
@@ -144,7 +135,7 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     ``saved_tokens`` sums, over the node and all below it, the characters of its turn times the
     conversations that needn't repeat it. No conversations give no nodes.
     """
-    spark = turns.sparkSession
+    checkpoint_root(turns.sparkSession)
     paths = conversation_paths(turns, conversations).checkpoint()
     ends = paths.where("last")
     sequences = ends.groupBy("node").agg(F.count("*").alias("weight"), F.min("conv_id").alias("conv_id"), F.first("upto").alias("whole"))
@@ -183,4 +174,5 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame) -> DataFrame:
         )
         .checkpoint()
     )
-    return _with_parents(full).select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")
+    parents = full.where("n_children > 0").select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"), F.col("n_children").alias("n_rows"))
+    return join_busy(full, parents, "parent", F.col("n_rows")).select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")

@@ -139,12 +139,13 @@ def mark_contamination(
     items without an id go under the empty string, and an empty benchmark marks
     nothing. Documents are never shuffled, so it doesn't matter how many of them
     share a passage. The benchmark is counted first and broadcast in blocks of
-    ``BLOCK_WINDOWS`` windows; documents are checkpointed between blocks.
+    ``BLOCK_WINDOWS`` windows; documents are checkpointed between blocks. Input
+    columns with the names of results are replaced.
     """
     spark = docs.sparkSession
     windows = item_windows(items, item_id, item_text)
     blocks = max(1, -(-windows.count() // BLOCK_WINDOWS))
-    columns = docs.columns
+    columns = [c for c in docs.columns if c not in ("n_words", "hits", "items", "n_hit", "contaminated")]
     for block in range(blocks):
         rows = windows.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block).collect()
         index = spark.sparkContext.broadcast(build_index([tuple(r) for r in rows]))

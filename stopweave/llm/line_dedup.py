@@ -108,20 +108,21 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", t
     """Every document with ``kept_text`` (its remaining lines), ``n_lines`` (before) and ``n_dropped``.
 
     A document that loses all its lines keeps an empty text; null texts count as empty.
+    Input columns with these three names are replaced, and all others stay.
     """
     kept = F.filter(
         lines_of(F.col(text_col)),
-        lambda _, i: F.coalesce(F.getbit(F.get("keep", F.floor(i / 64).cast("int")), i % 64), F.lit(1)) == 1,
+        lambda _, i: F.coalesce(F.getbit(F.get("__keep", F.floor(i / 64).cast("int")), i % 64), F.lit(1)) == 1,
     )
     return (
         _identified(docs, id_col, text_col)
-        .join(bitmaps, list(_DOCUMENT), "left")
+        .join(bitmaps.select(*_DOCUMENT, F.col("keep").alias("__keep"), F.col("n_dropped").alias("__n_dropped")), list(_DOCUMENT), "left")
         .withColumns(
             {
-                "kept_text": F.when(F.col("keep").isNull(), F.coalesce(text_col, F.lit(""))).otherwise(F.array_join(kept, "\n")),
+                "kept_text": F.when(F.col("__keep").isNull(), F.coalesce(text_col, F.lit(""))).otherwise(F.array_join(kept, "\n")),
                 "n_lines": F.size(lines_of(F.col(text_col))).cast("long"),
-                "n_dropped": F.coalesce("n_dropped", F.lit(0)).cast("long"),
+                "n_dropped": F.coalesce("__n_dropped", F.lit(0)).cast("long"),
             }
         )
-        .drop(*_DOCUMENT, "keep")
+        .drop(*_DOCUMENT, "__keep", "__n_dropped")
     )

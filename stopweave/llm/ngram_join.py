@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from stopweave.llm.components import connected_components
 from stopweave.llm.packed import BITS, deal, from_bytes, partitions_for, to_bytes
+from stopweave.llm.skew import join_busy
 from stopweave.llm.words import chunks, shingle_sets
 from stopweave.session import checkpoint_root
 
@@ -27,6 +28,8 @@ from stopweave.session import checkpoint_root
 SHINGLE = 5
 #: Sets link when 100 * shared >= PERCENT * united.
 PERCENT = 80
+#: Text bytes whose shingles fill one hash partition; a task needs about 25 times as much memory for its share of them.
+PART_BYTES = 16_000_000
 #: Sets in one tree. Larger groups are joined tree by tree, with nothing left out.
 TREE_SETS = 1024
 
@@ -85,8 +88,8 @@ def _packed_sets(docs: DataFrame, text_col: str, parts: int) -> DataFrame:
     return docs.select(text_col).mapInArrow(pack, "part int, keys binary, sizes binary, runs binary, grams binary")
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """Of one hash partition: the shingles that two or more different sets hold, per set, with their frequency."""
+def _shared(table: pa.Table, homes: int) -> pa.Table:
+    """Of one hash partition: the shingles that two or more different sets hold, packed for each home block of sets."""
     part = table.column("part")[0].as_py()
     join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
     keys, sizes, runs = join("keys", np.int64), join("sizes", np.int32), join("runs", np.int32)
@@ -95,42 +98,71 @@ def _shared(table: pa.Table) -> pa.Table:
     kept = np.zeros(len(keys), bool)
     kept[first] = True
     grams = grams[np.repeat(kept, runs)]
-    owner = np.repeat(np.flatnonzero(kept).astype(np.int32), runs[kept])
+    # Sets go in order of their home blocks, so that each block's part is one stretch.
+    home = (keys[kept].view(np.uint64) % np.uint64(homes)).astype(np.int32)
+    owner = np.repeat(np.arange(len(home), dtype=np.int32), runs[kept])
     order = np.argsort(grams, kind="stable")
     values = grams[order]
     begins = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.empty(0, np.int64)
+    counts = np.diff(np.append(begins, len(values)))
     often = np.empty(len(grams), np.int32)
-    often[order] = np.repeat(np.diff(np.append(begins, len(values))), np.diff(np.append(begins, len(values)))).astype(np.int32)
-    use = often > 1
-    owner, tokens, often = owner[use], grams[use].astype(np.int64) | (np.int64(part) << BITS), often[use]
-    who, at, n = np.unique(owner, return_index=True, return_counts=True)
-    pack = lambda values: pa.array([values[a : a + k].tobytes() for a, k in zip(at.tolist(), n.tolist())], pa.binary())
-    return pa.table(
-        {"set_key": pa.array(keys[who]), "n": pa.array(sizes[who]), "n_shared": pa.array(n.astype(np.int32)), "tokens": pack(tokens), "often": pack(often)}
-    )
-
-
-def needed(n: int) -> int:
-    """The least overlap of a set of ``n`` shingles with any similar set."""
+    often[order] = np.repeat(counts, counts)
+    del values, order
+    use = np.flatnonzero(often > 1)
+    use = use[np.argsort(home[owner[use]], kind="stable")]
+    owner, grams, often = owner[use], grams[use], often[use]
+    cuts = np.searchsorted(home[owner], np.arange(homes + 1))
+    rows = []
+    for block, (start, stop) in enumerate(zip(cuts.tolist(), cuts[1:].tolist())):
+        if start < stop:
+            who, at = np.unique(owner[start:stop], return_index=True)
+            n = np.diff(np.append(at, stop - start)).astype(np.int32)
+            mine = keys[kept][who], sizes[kept][who], n, often[start:stop]
+            rows.append((block, part, *(x.tobytes() for x in mine), to_bytes(grams[start:stop])))
+    kinds = (pa.int32(), pa.int32(), *[pa.binary()] * 5)
+    columns = zip(*rows) if rows else [()] * len(kinds)
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=["home", "part", "keys", "sizes", "runs", "often", "grams"])
+
+
+def needed(n: np.ndarray) -> np.ndarray:
+    """The least overlap of sets of ``n`` shingles with any similar set."""
     return -(-PERCENT * n // 100)
 
 
-def _ordered(tokens: Column, often: Column, n: Column) -> Column:
-    """A set's shared shingles, most frequent first, and those among its rarest that any similar set must meet."""
-
-    @F.arrow_udf("struct<path: array<long>, often: array<int>, prefix: array<long>>")
-    def order(all_tokens: pa.Array, all_often: pa.Array, sizes: pa.Array) -> pa.Array:
-        out = []
-        for parts, counts, n in zip(all_tokens.to_pylist(), all_often.to_pylist(), sizes.to_pylist()):
-            path, often = np.frombuffer(b"".join(parts), np.int64), np.frombuffer(b"".join(counts), np.int32)
-            by = np.lexsort((path, -often))
-            path, often = path[by], often[by]
-            # Shingles that no other set holds come first in a prefix and can't meet anything.
-            long = n - needed(n) + 1 - (n - len(path))
-            out.append({"path": path, "often": often, "prefix": path[len(path) - long :]})
-        return pa.array(out, pa.struct([("path", pa.list_(pa.int64())), ("often", pa.list_(pa.int32())), ("prefix", pa.list_(pa.int64()))]))
+def _paths(table: pa.Table) -> pa.Table:
+    """Of one home block: the sets that share enough shingles to be similar to any other.
 
-    return order(tokens, often, n)
+    ``path`` has a set's shared shingles, most frequent first, ``often`` their
+    frequencies, and ``prefix`` those among its rarest that any similar set must
+    meet. Shingles that no other set holds come first in a prefix and can't meet anything.
+    """
+    join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+    keys, sizes, runs, often = join("keys", np.int64), join("sizes", np.int32), join("runs", np.int32), join("often", np.int32)
+    lengths = np.array([len(x) * 8 // BITS for x in table.column("grams").to_pylist()])
+    tokens = from_bytes(b"".join(table.column("grams").to_pylist())).astype(np.int64)
+    tokens |= np.repeat(table.column("part").to_numpy().astype(np.int64), lengths) << BITS
+    unique, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
+    owner, n = np.repeat(inverse, runs), sizes[first]
+    shared = np.bincount(owner, minlength=len(unique))
+    enough = 100 * shared >= PERCENT * n
+    use = np.flatnonzero(enough[owner])
+    use = use[np.lexsort((tokens[use], -often[use], owner[use]))]
+    unique, n, shared = unique[enough], n[enough], shared[enough]
+    ends = np.cumsum(shared)
+    # The prefix of a set is its path without the first shingles, one fewer than it must share.
+    skipped = needed(n.astype(np.int64)) - 1
+    in_prefix = np.arange(len(use)) - np.repeat(ends - shared, shared) >= np.repeat(skipped, shared)
+    lists = lambda values, sizes: pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values))
+    path = tokens[use]
+    return pa.table(
+        {
+            "set_key": pa.array(unique),
+            "n": pa.array(n),
+            "path": lists(path, shared),
+            "often": lists(often[use], shared),
+            "prefix": lists(path[in_prefix], shared - skipped),
+        }
+    )
 
 
 class SetTree:
@@ -291,18 +323,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     members = docs.select(F.col(id_col), set_of(F.col(text_col)).alias("s")).select(id_col, "s.*").checkpoint()
     classes = members.where("set_key is not null").groupBy("set_key").agg(F.count("*").alias("copies"), F.min(id_col).alias("least_id"))
 
-    parts = partitions_for(docs, text_col)
+    parts = partitions_for(docs, text_col, PART_BYTES)
     shared = _packed_sets(docs, text_col, parts).groupBy("part").applyInArrow(
-        _shared, "set_key long, n int, n_shared int, tokens binary, often binary"
-    )
-    sets = (
-        shared.groupBy("set_key")
-        .agg(F.first("n").alias("n"), F.sum("n_shared").alias("n_shared"), F.collect_list("tokens").alias("tokens"), F.collect_list("often").alias("often"))
-        .where(F.expr(f"100 * n_shared >= {PERCENT} * n"))
-        .select("set_key", "n", _ordered(F.col("tokens"), F.col("often"), F.col("n")).alias("o"))
-        .select("set_key", "n", "o.*")
-        .checkpoint()
+        lambda table: _shared(table, parts), "home int, part int, keys binary, sizes binary, runs binary, often binary, grams binary"
     )
+    sets = shared.groupBy("home").applyInArrow(_paths, "set_key long, n int, path array<long>, often array<int>, prefix array<long>").checkpoint()
     prefixes = sets.select("set_key", F.explode("prefix").alias("token"))
     hubs = prefixes.groupBy("token").agg(F.min("set_key").alias("b"), F.max("set_key").alias("other")).where("b <> other")
     meeting = prefixes.join(hubs, "token").select(F.col("set_key").alias("a"), "b").distinct()
@@ -331,10 +356,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .join(counted, "set_key", "left")
         .select(
             "set_key",
+            "copies",
             F.coalesce("component_id", "least_id").alias("component_id"),
             (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
-    return members.join(described, "set_key", "left").select(
+    return join_busy(members, described, "set_key", F.col("copies")).select(
         id_col, "n_shingles", F.coalesce("component_id", id_col).alias("component_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
     )

@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 from stopweave.llm.words import alphanumeric_words, hash_words
 from stopweave.session import checkpoint_root
 
-# Common English insults.
-INSULTS = frozenset(b"clown disgusting idiot loser moron pathetic scum stupid trash worthless".split())
-
 KINDS = ("junk", "abuse")
 #: The abuse labellers and the scorer know words as a whole (None), and by beginnings of so many bytes.
 FORMS = (None, 4, 5)
@@ -31,6 +28,8 @@ FORMS = (None, 4, 5)
 FORM_PRECISION = 0.9
 #: Counted once for every text; no word has this hash in practice.
 ANY_FORM = 0
+#: Labelled documents that abusive words are learned from at most; those with the smallest hashes of their ids.
+LABELLED_DOCUMENTS = 20_000
 #: Documents that the scorer is fitted on at most.
 TRAINING_DOCUMENTS = 12_000
 #: Training documents that the scorer's fit takes at a time.
@@ -77,15 +76,14 @@ def junk_votes(text: str, words: list[bytes]) -> str:
     )
 
 
-def abuse_votes(words: list[bytes], forms: list[np.ndarray], learned: np.ndarray) -> str:
-    """One letter per labeller: listed insults, and each form of words, of which ``learned`` has the abusive ones in order."""
-    listed = not INSULTS.isdisjoint(words)
-    if not words:
-        return "-" * (1 + len(FORMS))
-    if not len(learned):
-        # The list is all there is, so its silence counts as good.
-        return ("b" if listed else "g") + "-" * len(FORMS)
-    votes = "b" if listed else "-"
+def abuse_votes(forms: list[np.ndarray], learned: np.ndarray) -> str:
+    """One letter per labeller, each for a form of words, of which ``learned`` has the abusive ones in order.
+
+    Without words, or when nothing was learned, none has an opinion.
+    """
+    if not len(forms[0]) or not len(learned):
+        return "-" * len(FORMS)
+    votes = ""
     for length, own in zip(FORMS, forms):
         place = np.minimum(np.searchsorted(learned, own), len(learned) - 1)
         # Abusive words can begin like harmless ones, so only the lack of whole ones is good.
@@ -100,7 +98,7 @@ def _signals(text: Column, learned: np.ndarray, with_features: bool) -> Column:
         for value in texts.to_pylist():
             words = alphanumeric_words(value)
             forms = word_forms(words)
-            junk, abuse = junk_votes(value or "", words), abuse_votes(words, forms, learned)
+            junk, abuse = junk_votes(value or "", words), abuse_votes(forms, learned)
             out.append({"junk": junk, "abuse": abuse, "features": features(forms, junk, abuse).tobytes() if with_features else None})
         return pa.array(out, pa.struct([("junk", pa.string()), ("abuse", pa.string()), ("features", pa.binary())]))
 
@@ -124,6 +122,15 @@ def _toxic(labels: DataFrame, id_col: str) -> DataFrame:
     return labels.groupBy(id_col).agg(F.max("toxic").alias("__toxic")).where("__toxic is not null")
 
 
+def _sampled(labels: DataFrame, id_col: str) -> DataFrame:
+    """At most ``LABELLED_DOCUMENTS`` labels, chosen by a hash of the id."""
+    toxic = _toxic(labels, id_col)
+    hashed = F.xxhash64(id_col)
+    # Twice the share that is needed, so that no task has to put all labels in order.
+    share = min(1.0, 2 * LABELLED_DOCUMENTS / max(toxic.count(), 1))
+    return toxic.where(F.pmod(hashed, F.lit(1_000_000)) < int(share * 1_000_000) + 1).orderBy(F.pmod(hashed, F.lit(1_000_000)), id_col).limit(LABELLED_DOCUMENTS)
+
+
 def least_significant(sizes: dict[int, int], share: float) -> tuple[int, float]:
     """How many texts must have a form of a word, and how much evidence it needs, for chance to bring about one such form at most.
 
@@ -141,7 +148,8 @@ def least_significant(sizes: dict[int, int], share: float) -> tuple[int, float]:
 def abusive_forms(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> np.ndarray:
     """Hashes of all words and word beginnings found almost only in texts labelled toxic, in order.
 
-    Copies of a text count once. The list takes eight bytes a form.
+    Copies of a text count once. The list takes eight bytes a form. The labels that
+    it is learned from are few (``LABELLED_DOCUMENTS``) and broadcast, so only their texts are shuffled.
     """
 
     @F.arrow_udf("array<long>")
@@ -151,7 +159,7 @@ def abusive_forms(docs: DataFrame, labels: DataFrame, text_col: str = "text", id
     checkpoint_root(docs.sparkSession)
     counts = (
         docs.select(id_col, text_col)
-        .join(_toxic(labels, id_col), id_col)
+        .join(F.broadcast(_sampled(labels, id_col)), id_col)
         .groupBy(text_col)
         .agg((F.avg("__toxic") >= 0.5).cast("long").alias("__toxic"))
         .select("__toxic", F.explode(F.concat(F.array(F.lit(ANY_FORM).cast("long")), forms(F.col(text_col)))).alias("form"))
@@ -237,11 +245,11 @@ def fit_scorer(rows: list[np.ndarray], targets: np.ndarray, rounds: int = 60, ra
 def classify(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add ``junk`` and ``abuse`` (probabilities) and ``keep`` (both under one half) to every document.
 
-    ``labels`` (``doc_id``, ``toxic``) teaches the abuse labellers words they don't
-    know, and the scorer what its documents are; without it they know common English
-    insults. Votes are counted over all
-    documents; the scorer is fitted on at most ``TRAINING_DOCUMENTS`` of them, chosen
-    by a hash. Null and empty texts, and texts without words, get no votes and stay.
+    ``labels`` (``doc_id``, ``toxic``) teaches the abuse labellers their words, and the
+    scorer what its documents are; without it they have no opinion, and no document is
+    taken for abuse. Votes are counted over all documents; the scorer is fitted on at most ``TRAINING_DOCUMENTS`` of them, chosen
+    by a hash. Null and empty texts, and texts without words, get no votes and stay;
+    those of under ten words get no votes on junk. Input columns with the names of results are replaced.
     """
     spark = docs.sparkSession
     learned = abusive_forms(docs, labels, text_col, id_col) if labels is not None else np.empty(0, np.uint64)
@@ -269,9 +277,9 @@ def classify(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "do
         for value in texts.to_pylist():
             words = alphanumeric_words(value)
             forms = word_forms(words)
-            own = model.value.score(features(forms, junk_votes(value or "", words), abuse_votes(words, forms, learned))) if words else (0.0, 0.0)
+            own = model.value.score(features(forms, junk_votes(value or "", words), abuse_votes(forms, learned))) if words else (0.0, 0.0)
             out.append({"junk": float(own[0]), "abuse": float(own[1])})
         return pa.array(out, pa.struct([("junk", pa.float64()), ("abuse", pa.float64())]))
 
-    scored = docs.select(*docs.columns, score(F.col(text_col)).alias("__score"))
-    return scored.select(*docs.columns, "__score.*").withColumn("keep", (F.col("junk") < BAD) & (F.col("abuse") < BAD))
+    others = [c for c in docs.columns if c not in (*KINDS, "keep")]
+    return docs.select(*others, score(F.col(text_col)).alias("__score")).select(*others, "__score.*").withColumn("keep", (F.col("junk") < BAD) & (F.col("abuse") < BAD))

@@ -137,7 +137,8 @@ def test_classifier_finds_junk_and_abuse(spark, empty):
     junk = [" ".join(x + "$$$" for x in t.split()) for t in clean[:20]] + [t.upper() for t in clean[20:40]]
     abuse = [t.replace("farmers", "stupid idiot moron") for t in clean[40:70]]
     rows = [(i, t, k) for i, (t, k) in enumerate([*((t, "clean") for t in [*clean, None, ""]), *((t, "junk") for t in junk), *((t, "abuse") for t in abuse)])]
-    found = quality.classify(spark.createDataFrame(rows, "doc_id long, text string, kind string")).groupBy("kind", "keep").count().collect()
+    labels = spark.createDataFrame([(i, int(k == "abuse")) for i, _, k in rows if i % 2], "doc_id long, toxic int")
+    found = quality.classify(spark.createDataFrame(rows, "doc_id long, text string, kind string"), labels).groupBy("kind", "keep").count().collect()
     assert {(r["kind"], r["keep"]): r["count"] for r in found} == {("clean", True): len(clean) + 2, ("junk", False): 40, ("abuse", False): 30}
     assert quality.classify(empty.drop("keep")).count() == 0
 
@@ -177,3 +178,20 @@ def test_neighbours_match_brute_force(spark):
     np.fill_diagonal(exact, -np.inf)
     hits = sum(len(set(got[q]) & set(np.lexsort((np.arange(300), -exact[q]))[:5].tolist())) for q in range(0, 300, 20))
     assert set(got) == set(range(0, 300, 20)) and hits >= 0.9 * 5 * 15
+
+
+def test_stages_keep_columns_that_operators_also_use(spark, docs, tmp_path):
+    names = ("keep", "hits", "junk", "items", "n_dropped", "token_ids_", "copies")
+    odd = docs.select("doc_id", "text", *(F.concat(F.lit(n), F.col("doc_id").cast("string")).alias(n) for n in names))
+    labels = spark.createDataFrame([(4, 0, 1)], "doc_id long, quality int, toxic int")
+    items = spark.createDataFrame([("1", "never seen here")], "item_id string, text string")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    for _, stage in corpus_pipeline.STAGES:
+        found = stage(spark, odd, str(tmp_path))
+        assert found.columns[: len(odd.columns)] == odd.columns
+        rows = found.collect()
+        assert rows and all(r[n] == f"{n}{r['doc_id']}" for r in rows for n in names)
+    same = docs.withColumn("hits", F.lit(1))
+    assert line_dedup.apply_bitmaps(same, line_dedup.keep_bitmaps(same.select("doc_id", "text"))).select("keep").distinct().count() == 1
+    assert decontaminate.mark_contamination(same, items).count() == len(TEXTS)
