@@ -6,7 +6,7 @@ one before it kept. All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopweave.llm import decontaminate, line_dedup, ngram_join, quality
@@ -14,9 +14,19 @@ from stopweave.llm.queries import encode_documents, read
 from stopweave.session import run_dir
 
 
+def _aside(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with all other columns put into ``row``, so that no operator's results clash with them."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+
+
+def _back(columns: list[str]) -> list[Column]:
+    """The columns of documents that :func:`_aside` was given, in their order."""
+    return [F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in columns]
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier takes for junk or abuse."""
-    return quality.classify(docs, read(spark, tables_dir, "labels")).where("keep").select(docs.columns)
+    return quality.classify(_aside(docs), read(spark, tables_dir, "labels")).where("keep").select(_back(docs.columns))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -25,10 +35,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     Documents that have nothing left go, since others hold all their lines. Texts
     that were null or blank before stay as they are.
     """
-    kept = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs, keep_first=True))
+    own = _aside(docs)
+    kept = line_dedup.apply_bitmaps(own, line_dedup.keep_bitmaps(own.select("doc_id", "text"), keep_first=True))
     kept = kept.where((F.col("n_dropped") == 0) | (F.btrim("kept_text", F.lit(line_dedup.WHITE_SPACE)) != ""))
     text = F.when(F.col("text").isNotNull(), F.col("kept_text"))
-    return kept.withColumns({"text": text, "n_chars": F.char_length(text).cast("long")}).select(docs.columns)
+    lengths = {"n_chars": F.char_length("text").cast("long")} if "n_chars" in docs.columns else {}
+    return kept.withColumn("text", text).select(_back(docs.columns)).withColumns(lengths)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,14 +52,15 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that consist of benchmark passages to a twentieth or more."""
-    marked = decontaminate.mark_contamination(docs, read(spark, tables_dir, "benchmark"))
-    return marked.where(~F.col("contaminated")).select(docs.columns)
+    marked = decontaminate.mark_contamination(_aside(docs), read(spark, tables_dir, "benchmark"))
+    return marked.where(~F.col("contaminated")).select(_back(docs.columns))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    return encode_documents(docs).select(
-        *docs.columns, "token_ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip")
+    others = [c for c in docs.columns if c not in ("token_ids", "round_trip")]
+    return encode_documents(_aside(docs)).select(
+        *_back(others), "token_ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip")
     )
 
 
