@@ -51,7 +51,8 @@ def load_remaining_trips(files: DataFrame, table: TripTable) -> None:
 
     Files are judged whole before loaded trips are left out. Of a trip in several
     files, the row of the file modified last is taken (then the greatest path).
-    Appended rows carry their file's path as batch and no receive window.
+    Appended rows carry their file's path as batch and no receive window. A file that
+    grew since an earlier run gives its new trips.
     """
     batch = ("path", "modified_at")
     rows = B.trip_rows(B.judge_batches(L.scan_landing(files, ("modified_at",)), batch))
@@ -59,7 +60,7 @@ def load_remaining_trips(files: DataFrame, table: TripTable) -> None:
         F.max_by(F.struct("path", "route_id", "vehicle_id", "service_key", "direction"), F.struct("modified_at", "path")).alias("row")
     )
     remaining = latest.join(table.read().select("trip_id").distinct(), "trip_id", "left_anti")
-    table.append_new_batches(remaining.select("trip_id", "row.*", F.lit(None).cast("timestamp").alias("batch_start")), "path")
+    table.append(remaining.select("trip_id", "row.*", F.lit(None).cast("timestamp").alias("batch_start")), "path")
 
 
 def remaining_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:

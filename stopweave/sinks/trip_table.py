@@ -4,14 +4,16 @@ Layout under the table folder:
 
 * ``rows/load_id=<id>/`` - parquet rows of one load (one backfill run or one
   stream micro-batch), each row tagged with its ``batch_id``;
-* ``ledger/`` - one row per committed (batch_id, load_id).
+* ``ledger/`` - one row per committed (batch_id, load_id), with the time of the commit.
 
 A load writes its rows first and then appends its ledger rows; the ledger
 append is the commit point. Readers only see loads that appear in the ledger,
 so a load that dies half-way is invisible, and a batch already in the ledger is
 never loaded again. Stream micro-batches use their epoch as a deterministic
 load ID and overwrite their own partition, so Spark's replay of an epoch after
-a failure rewrites the same rows instead of adding copies.
+a failure rewrites the same rows instead of adding copies. A load can also
+replace what earlier loads wrote for its batches: readers then see only the
+batch's newest rows, or none if the newer judgement rejected it.
 
 The ledger holds one short row per batch; joins against it are planned by
 adaptive execution (broadcast while it is small, sort-merge beyond).
@@ -19,9 +21,10 @@ adaptive execution (broadcast while it is small, sort-merge beyond).
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +32,9 @@ LEDGER_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.StringType(), False),
         T.StructField("load_id", T.StringType(), False),
+        T.StructField("replaces", T.BooleanType()),
+        T.StructField("as_of", T.DateType()),
+        T.StructField("committed_at", T.TimestampType()),
     ]
 )
 
@@ -58,19 +64,24 @@ class TripTable:
     def committed_batches(self) -> DataFrame:
         return self.ledger().select("batch_id").distinct()
 
+    def current(self) -> DataFrame:
+        """The loads (``batch_id, load_id``) that readers see: all of a batch, or those since it was last replaced."""
+        since = F.max(F.when(F.col("replaces"), F.col("load_id"))).over(Window.partitionBy("batch_id"))
+        loads = self.ledger().select("batch_id", "load_id", since.alias("since"))
+        return loads.where(F.col("since").isNull() | (F.col("load_id") >= F.col("since"))).select("batch_id", "load_id").distinct()
+
     def _committed_rows(self) -> DataFrame:
         full = T.StructType([*self.schema.fields, T.StructField("batch_id", T.StringType()), T.StructField("load_id", T.StringType())])
         if not path_exists(self.spark, self.rows_path):
             return self.spark.createDataFrame([], full)
         rows = self.spark.read.schema(full).parquet(self.rows_path)
-        committed = self.ledger().select("load_id").distinct()
-        return rows.join(committed, "load_id", "left_semi")
+        return rows.join(self.current(), ["batch_id", "load_id"], "left_semi")
 
     def read(self) -> DataFrame:
         """Committed rows (without the bookkeeping columns)."""
         return self._committed_rows().select(*[f.name for f in self.schema.fields])
 
-    def _write(self, rows: DataFrame, batch_id, load_id: str) -> None:
+    def _write(self, rows: DataFrame, batch_id: Column, load_id: str, as_of: dt.date | None = None, replaced: DataFrame | None = None) -> None:
         cols = [f.name for f in self.schema.fields]
         staged = rows.select(*cols, batch_id.cast("string").alias("batch_id"), F.lit(load_id).alias("load_id"))
         (
@@ -80,27 +91,39 @@ class TripTable:
             .parquet(self.rows_path)
         )
         part = f"{self.rows_path}/load_id={load_id}"
-        if not path_exists(self.spark, part):
+        if replaced is None and not path_exists(self.spark, part):
             return
-        written = (
-            self.spark.read.parquet(part)
-            .select("batch_id")
-            .distinct()
-            .withColumn("load_id", F.lit(load_id))
+        committed = self.spark.read.parquet(part) if replaced is None else replaced
+        entries = committed.select(F.col("batch_id").cast("string")).distinct().select(
+            "batch_id",
+            F.lit(load_id).alias("load_id"),
+            F.lit(replaced is not None).alias("replaces"),
+            F.lit(as_of).cast("date").alias("as_of"),
+            F.current_timestamp().alias("committed_at"),
         )
-        written.write.mode("append").parquet(self.ledger_path)
+        entries.write.mode("append").parquet(self.ledger_path)
+
+    def append_new_batches(self, rows: DataFrame, batch_col: str, as_of: dt.date | None = None) -> str:
+        """Append rows of batches not yet committed, as one new load; returns its ID.
 
-    def append_new_batches(self, rows: DataFrame, batch_col: str) -> str:
-        """Append rows of batches not yet committed, as one new load; returns its ID."""
+        ``as_of`` is kept in the ledger: the date up to which the load was given batches.
+        """
+        fresh = rows.join(self.committed_batches(), F.col(batch_col).cast("string") == F.col("batch_id"), "left_anti")
+        return self.append(fresh, batch_col, as_of)
+
+    def append(self, rows: DataFrame, batch_col: str, as_of: dt.date | None = None) -> str:
+        """Append rows as one new load, also those of batches that have loads already; returns its ID."""
         load_id = uuid.uuid4().hex
-        batch_id = F.col(batch_col).cast("string")
-        fresh = rows.join(self.committed_batches(), batch_id == F.col("batch_id"), "left_anti")
-        self._write(fresh, batch_id, load_id)
+        self._write(rows, F.col(batch_col), load_id, as_of)
         return load_id
 
-    def write_load(self, rows: DataFrame, batch_col: str, load_id: str) -> None:
-        """Write one load under a caller-chosen ID, replacing an earlier attempt of it."""
-        self._write(rows, F.col(batch_col), load_id)
+    def write_load(self, rows: DataFrame, batch_col: str, load_id: str, batches: DataFrame) -> None:
+        """Write one load under a caller-chosen ID, replacing an earlier attempt of it.
+
+        The load decides for all ``batches`` (``batch_id``), also those without rows,
+        and replaces what loads with smaller IDs wrote for them.
+        """
+        self._write(rows, F.col(batch_col), load_id, replaced=batches)
 
     def read_batches(self) -> DataFrame:
         """Committed rows with the ``batch_id`` and ``load_id`` that they came with."""
