@@ -24,8 +24,8 @@ def ustrip(col: Column) -> Column:
 
 
 def strip_tags(col: Column) -> Column:
-    """Remove markup tags, keeping the text between them."""
-    return F.regexp_replace(col, r"<[^>]*>", "")
+    """Remove markup tags, keeping the text between them; ``<`` before anything but a name, ``/``, ``!`` or ``?`` is text."""
+    return F.regexp_replace(col, r"<[a-zA-Z/!?][^>]*>", "")
 
 
 def _character(code: Column) -> Column:

@@ -1,15 +1,15 @@
 """Parsing of irregular pages with the standard library's HTML parser.
 
 The JVM regex parser in :mod:`stopweave.operators.pages` handles regular pages.
-Pages with comments, scripts or styles, CDATA sections, or nested or unbalanced
-tables are sent here instead; regular pages enter Python as nulls. The helper
+Pages with comments, scripts or styles, marked sections, angle brackets inside
+attributes, or nested or unbalanced tables are sent here instead; regular pages enter Python as nulls. The helper
 returns the same ``doc`` struct as the regex parser, and the same per-table
 judgement follows.
 
 A table's rows and header cells include those of tables nested inside it; a
 data cell belongs to the latest row of each table it is inside; a cell's text
-includes the text of everything inside it. Comments, scripts and styles carry
-no text.
+includes the text of everything inside it, and ends at the next cell or row when
+its end tag is missing. Comments, marked sections, scripts and styles carry no text.
 """
 
 from __future__ import annotations
@@ -41,6 +41,7 @@ DOC_TYPE = T.StructType(
                         T.StructField("n_rows", T.IntegerType()),
                         T.StructField("headers", T.ArrayType(T.StringType())),
                         T.StructField("cells", T.ArrayType(T.StringType())),
+                        T.StructField("rows", T.ArrayType(T.ArrayType(T.StringType()))),
                     ]
                 )
             ),
@@ -55,8 +56,8 @@ DOC_TYPE = T.StructType(
 # Ship this module's code with the UDF, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Markers of markup the regex parser does not model: comments, scripts, styles, CDATA.
-IRREGULAR_RE = r"(?i)<(?:!--|script[\s>]|style[\s>]|!\[cdata\[)"
+# Markup the regex parser does not model: comments, scripts, styles, marked sections, and angle brackets in attributes.
+IRREGULAR_RE = r"""(?i)<(?:!--|script[\s>]|style[\s>]|!\[|[a-z][^<>"']*+(?:"[^"<>]*+"[^<>"']*+|'[^'<>]*+'[^<>"']*+)*+(?:"[^"<>]*+[<>]|'[^'<>]*+[<>]))"""
 # Table open and close tags in document order; a regular page alternates them.
 TABLE_TAG_SEQUENCE_RE = r"(?i)<(/?)table(?=[\s>/])"
 
@@ -95,7 +96,19 @@ class _Doc(HTMLParser):
         self._heading: list[str] | None = None
         self._skip = 0
 
+    def parse_marked_section(self, i, report=1):
+        """A marked section is a comment that ends at the next ``>``, whatever it says."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
+    def _end_cells(self):
+        """Close the cells that are still open in the innermost table."""
+        while self._open_cells and self._open_cells[-1][2] is (self._open_tables[-1] if self._open_tables else None):
+            self._close_cell()
+
     def handle_starttag(self, tag, attrs):
+        if tag in ("tr", "th", "td"):
+            self._end_cells()
         if tag in ("script", "style"):
             self._skip += 1
         elif tag == "table":
@@ -155,6 +168,7 @@ class _Doc(HTMLParser):
                 "n_rows": len(t["rows"]),
                 "headers": t["headers"],
                 "cells": t["rows"][1] if len(t["rows"]) >= 2 else [],
+                "rows": t["rows"][1:],
             }
             for i, t in enumerate(self.tables)
         ]

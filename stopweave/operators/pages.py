@@ -37,6 +37,7 @@ TABLE_RE = r"(?is)<table(?=[\s>/])[^>]*>(.*?)(?:</table\s*>|\z)"
 HEADING_RE = r"(?is)<h2(?=[\s>/])[^>]*>(.*?)</h2\s*>"
 ROW_OPEN_RE = r"(?is)<tr(?=[\s>/])"
 SECOND_ROW_RE = r"(?is)<tr(?=[\s>/])[^>]*>.*?<tr(?=[\s>/])[^>]*>(.*?)(?=<tr[\s>/]|\z)"
+ROW_RE = r"(?is)<tr(?=[\s>/])[^>]*>(.*?)(?=<tr[\s>/]|\z)"
 HEADER_CELL_RE = r"(?is)<th(?=[\s>/])[^>]*>(.*?)(?=</th\s*>|<t[hdr][\s>/]|</tr\s*>|\z)"
 DATA_CELL_RE = r"(?is)<td(?=[\s>/])[^>]*>(.*?)(?=</td\s*>|<t[hdr][\s>/]|</tr\s*>|\z)"
 TABLE_TAG_RE = r"(?i)<table(?=[\s>/])"
@@ -68,13 +69,21 @@ def _zip_fields(headers: Column, cells: Column, token: Column) -> Column:
     )
 
 
-def parse_html(body: Column) -> Column:
+def parse_html(body: Column, all_rows: bool = False) -> Column:
     """Parse a page body into ``struct(tables, headings)`` in document order.
 
     ``tables``: ``table_index``, ``n_rows``, ``headers`` (text of every ``th``),
     ``cells`` (text of the second row's ``td`` cells; null under two rows).
+    With ``all_rows``, ``rows`` has the ``td`` texts of every row after the first.
     ``headings``: ``text`` and ``token`` of every ``h2``.
     """
+
+    def cells(row: Column) -> Column:
+        return F.transform(F.regexp_extract_all(row, F.lit(DATA_CELL_RE), 1), html_text)
+
+    def rows(table: Column) -> Column:
+        return F.transform(F.slice(F.regexp_extract_all(table, F.lit(ROW_RE), 1), 2, 1 << 30), cells)
+
     raw_tables = F.regexp_extract_all(body, F.lit(TABLE_RE), 1)
     tables = F.transform(
         raw_tables,
@@ -82,10 +91,8 @@ def parse_html(body: Column) -> Column:
             i.alias("table_index"),
             F.regexp_count(t, F.lit(ROW_OPEN_RE)).alias("n_rows"),
             F.transform(F.regexp_extract_all(t, F.lit(HEADER_CELL_RE), 1), html_text).alias("headers"),
-            F.transform(
-                F.regexp_extract_all(F.regexp_extract(t, SECOND_ROW_RE, 1), F.lit(DATA_CELL_RE), 1),
-                html_text,
-            ).alias("cells"),
+            cells(F.regexp_extract(t, SECOND_ROW_RE, 1)).alias("cells"),
+            (rows(t) if all_rows else F.lit(None).cast("array<array<string>>")).alias("rows"),
         ),
     )
     headings = F.transform(
@@ -148,16 +155,16 @@ def _judged(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("tables", judge_tables(F.col("doc.tables"), F.col("tokens")))
 
 
-def _parsed(pages: DataFrame) -> DataFrame:
+def _parsed(pages: DataFrame, all_rows: bool = False) -> DataFrame:
     """Add the parsed ``doc`` of every page.
 
-    Pages with comments, scripts, styles, CDATA or nested or unbalanced tables
-    are parsed by the standard library's HTML parser (:mod:`.html_fallback`).
+    Pages with comments, scripts, styles, marked sections, angle brackets in
+    attributes, or nested or unbalanced tables are parsed by the standard library's HTML parser (:mod:`.html_fallback`).
     All others reach Python as a null, and are parsed here.
     """
     body = F.col("body")
     staged = pages.withColumn("irregular", parse_html_fallback(F.when(is_irregular(body), body)))
-    irregular, regular = F.col("irregular"), parse_html(body)
+    irregular, regular = F.col("irregular"), parse_html(body, all_rows)
     parts = [
         F.when(irregular["tables"].isNotNull(), irregular[part]).otherwise(regular[part]).alias(part)
         for part in ("tables", "headings")
@@ -165,13 +172,13 @@ def _parsed(pages: DataFrame) -> DataFrame:
     return staged.withColumn("doc", F.struct(*parts)).drop("irregular")
 
 
-def with_doc(pages: DataFrame) -> DataFrame:
+def with_doc(pages: DataFrame, all_rows: bool = False) -> DataFrame:
     """Add the parsed ``doc``, heading ``tokens`` and judged ``tables`` columns.
 
     Each step is its own projection over a materialised column, so the page is
     parsed once and the per-table work is linear in the number of tables.
     """
-    return _judged(_parsed(pages))
+    return _judged(_parsed(pages, all_rows))
 
 
 def _with_outcome(parsed: DataFrame) -> DataFrame:
@@ -203,6 +210,12 @@ def ok_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("status") == 200)
 
 
+def has_table(body: Column) -> Column:
+    """True for a body with a table element; those in comments, scripts and attributes are none."""
+    irregular = is_irregular(body)
+    return F.when(irregular, F.size(parse_html_fallback(F.when(irregular, body))["tables"]) > 0).otherwise(body.rlike(TABLE_TAG_RE))
+
+
 def lenient_pages(pages: DataFrame) -> DataFrame:
     """The producer's screen: a response other than 404 whose body has text and a table."""
     body = F.col("body")
@@ -211,7 +224,7 @@ def lenient_pages(pages: DataFrame) -> DataFrame:
         & (F.col("status") != 404)
         & body.isNotNull()
         & body.rlike(r"(?U)\S")
-        & body.rlike(TABLE_TAG_RE)
+        & has_table(body)
     )
 
 
@@ -223,7 +236,7 @@ def fetch_outcome(status: Column, body: Column) -> Column:
         .when(status.between(500, 599), F.lit("server_error"))
         .when(status != 200, F.lit("other_status"))
         .when(body.isNull() | ~body.rlike(r"(?U)\S"), F.lit("empty"))
-        .when(~body.rlike(TABLE_TAG_RE), F.lit("no_table"))
+        .when(~has_table(body), F.lit("no_table"))
         .otherwise(F.lit("tables"))
     )
 
@@ -316,6 +329,34 @@ def page_records(pages: DataFrame, screened: bool = False) -> DataFrame:
     return exploded.where(F.col("r").isNotNull()).select(*keep, "r.*")
 
 
+def extract_stops(pages: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """Page-level extraction with every stop of a record's table instead of its first.
+
+    Like :func:`extract_pages`, but ``records`` holds ``seq``, ``trip_id`` and
+    ``stops``: per row with cells, after the table's first, the texts of the fields ``names``.
+    """
+    keep = [c for c in pages.columns if c != "body"]
+
+    def value(table: Column, cells: Column, name: str) -> Column:
+        # Usually a name stands in one column. Of several, the last that the row has a cell for counts.
+        named = F.slice(table["headers"], 1, F.size(cells))
+        last = F.array_position(F.reverse(named), F.lit(name))
+        repeated = F.when(last > 0, F.get(cells, (F.size(named) - last).cast("int")))
+        once = F.size(F.array_distinct(table["headers"])) == F.size(table["headers"])
+        return F.when(once, F.get(cells, (F.array_position(table["headers"], F.lit(name)) - 1).cast("int"))).otherwise(repeated).alias(name)
+
+    def stops(record: Column) -> Column:
+        table = F.get(F.col("doc.tables"), record["seq"].cast("int"))
+        rows = F.filter(table["rows"], lambda cells: F.size(cells) > 0)
+        return F.struct(
+            record["seq"].cast("int").alias("seq"),
+            record["trip_id"].alias("trip_id"),
+            F.transform(rows, lambda cells: F.struct(*[value(table, cells, n) for n in names])).alias("stops"),
+        )
+
+    return _with_outcome(with_doc(pages, all_rows=True)).select(*keep, F.transform("records", stops).alias("records"))
+
+
 def page_errors(pages: DataFrame) -> DataFrame:
     out = extract_pages(ok_pages(pages).where(F.col("body").isNotNull()))
     return keep_rows(out, F.col("error_reason").isNotNull()).select(
