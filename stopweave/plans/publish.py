@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.time import local_date
 from ..operators import pages as P
 from ..session import prepare, run_dir
 from ..sinks.messages import read_messages, write_messages
@@ -60,6 +61,37 @@ def publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_messages(spark, f"{out}/messages").select("page_id", "seq", "value")
 
 
+def publish_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service date and vehicle: how its page requests ended and the messages published, with a total row per date.
+
+    A page's outcome is the first that holds. Vehicle rows and totals come from one
+    pass over the pages, so the totals are the sums of their rows.
+    """
+    prepare(spark)
+    pages = read_pages(spark, tables_dir)
+    answered = F.col("status").isNotNull() & (F.col("status") != 404) & F.col("body").rlike(r"(?U)\S")
+    screen = (
+        F.when(F.col("status").isNull(), "no_response").when(~F.coalesce(answered, F.lit(False)), "refused").when(~P.has_table(F.col("body")), "no_table")
+    )
+    screened = pages.withColumn("screen", screen).withColumn("body", F.when(F.col("screen").isNull(), F.col("body")))
+    outcome = F.coalesce(
+        "screen", F.when(F.col("error_reason").isNotNull(), "page_error").when(F.coalesce(F.size("records"), F.lit(0)) == 0, "no_records").otherwise("published")
+    )
+    ended = P.extract_pages(screened).select(
+        local_date(F.col("requested_at")).alias("service_date"),
+        "vehicle_id",
+        outcome.alias("outcome"),
+        F.when(outcome == "published", F.size("records")).otherwise(0).alias("n_messages"),
+    )
+    outcomes = ("no_response", "refused", "no_table", "page_error", "no_records", "published")
+    keys = [F.col("service_date"), F.col("vehicle_id")]
+    return ended.groupingSets([keys, keys[:1]], *keys).agg(
+        F.count(F.lit(1)).alias("pages"),
+        *[F.count_if(F.col("outcome") == o).alias(o) for o in outcomes],
+        F.sum("n_messages").cast("bigint").alias("messages"),
+    )
+
+
 def message_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The payload of every record extracted from status-200 pages."""
     prepare(spark)

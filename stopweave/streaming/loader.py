@@ -290,9 +290,14 @@ def read_dead_letters(spark: SparkSession, paths: LoaderPaths) -> DataFrame:
     return _read(spark, paths.dead_letters, DEAD_LETTER_SCHEMA).select("delivery_id", "message_id", "reason", "value")
 
 
+def read_log(spark: SparkSession, paths: LoaderPaths) -> DataFrame:
+    """Every delivery that the loader received, with its receive window and whether it could be decoded (``ok``)."""
+    return _read(spark, paths.assignments, ASSIGNMENT_SCHEMA).drop("epoch")
+
+
 def read_assignments(spark: SparkSession, paths: LoaderPaths) -> DataFrame:
     """Every decodable delivery with its receive window."""
-    return _read(spark, paths.assignments, ASSIGNMENT_SCHEMA).where("ok").select("delivery_id", "batch_start")
+    return read_log(spark, paths).where("ok").select("delivery_id", "batch_start")
 
 
 def _current(df: DataFrame, paths: LoaderPaths) -> DataFrame:
