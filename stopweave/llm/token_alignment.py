@@ -29,7 +29,7 @@ from stopweave.llm.words import chunks
 #: Ends of both lists in one piece of the merge.
 PIECE = 1 << 16
 #: Characters of the texts that are merged together.
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 500_000
 
 ALIGNED = "n_a long, n_b long, groups string, links array<int>"
 
