@@ -40,8 +40,8 @@ SELF_CLOSING = {"p": frozenset("p".split()), "li": frozenset("li p".split()), "t
 
 #: Standard deviation of the Gaussian, in lines, and where it is cut off.
 SIGMA, RADIUS = 1.0, 3
-#: The share of running text that the article's element must hold.
-HELD = 0.7
+#: The share of running text that the article's element must hold: of several <article> or <main> elements, and of others.
+HELD, HELD_UNNAMED = 0.7, 0.9
 
 
 @dataclass
@@ -67,8 +67,13 @@ class Element:
 
 @dataclass
 class _Page(HTMLParser):
-    """Collects the lines of a page and the elements that hold them."""
+    """Collects the lines of a page and the elements that hold them.
 
+    With ``wrapped``, forms and elements named like a menu or a notice are read too, except inside
+    an article: they may hold the whole page.
+    """
+
+    wrapped: bool = False
     lines: list[Line] = field(default_factory=list)
     holders: list[Holder] = field(default_factory=lambda: [Holder(-1, "html", 0)])
 
@@ -107,10 +112,16 @@ class _Page(HTMLParser):
         if tag in HOLDERS:
             holder = len(self.holders)
             self.holders.append(Holder(top.holder, tag, self.holders[top.holder].depth + 1))
-        self.open.append(Element(tag, holder, top.skipped or self._is_skipped(tag, attrs, self.holders[top.holder].kind == "article")))
+        nested = self.holders[top.holder].kind == "article" or (self.wrapped and any(e.tag == "article" for e in self.open))
+        self.open.append(Element(tag, holder, top.skipped or self._is_skipped(tag, attrs, nested)))
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """A marked section is a comment that ends at the next ``>``, whatever it says."""
+        return self.rawdata.find(">", i) + 1 or -1
 
-    @staticmethod
-    def _is_skipped(tag: str, attrs: list[tuple[str, str | None]], nested: bool) -> bool:
+    def _is_skipped(self, tag: str, attrs: list[tuple[str, str | None]], nested: bool) -> bool:
+        if self.wrapped and not nested and (tag == "form" or tag not in SKIPPED):
+            return False
         if tag in SKIPPED:
             return True
         if tag in ("html", "body", "main") or (tag == "article" and not nested):
@@ -150,9 +161,16 @@ def smoothed(values: np.ndarray) -> np.ndarray:
 
 
 def main_text(html: str | None) -> str:
-    """The article's lines, joined by newlines; empty for null, empty or textless pages."""
-    page = _Page()
-    page.feed(html or "")
+    """The article's lines, joined by newlines; empty for null, empty or textless pages.
+
+    If nothing is left without menus, notices and forms, one of them was a wrapper around the page, and it is read again with them.
+    """
+    return _article(html or "", False) or _article(html or "", True)
+
+
+def _article(html: str, wrapped: bool) -> str:
+    page = _Page(wrapped=wrapped)
+    page.feed(html)
     page.finish()
     if not page.lines:
         return ""
@@ -165,7 +183,7 @@ def main_text(html: str | None) -> str:
         held[page.holders[i].parent] += held[i]
     named = [i for i, h in enumerate(page.holders) if h.kind in ("article", "main")]
     pool = named or range(len(held))
-    enough = HELD * max(held[i] for i in pool)
+    enough = (HELD if named else HELD_UNNAMED) * max(held[i] for i in pool)
     chosen = max((i for i in pool if held[i] >= enough), key=lambda i: page.holders[i].depth)
     inside = []
     for i, holder in enumerate(page.holders):

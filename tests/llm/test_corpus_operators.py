@@ -112,6 +112,13 @@ def test_article_text_comes_without_the_rest():
     assert main_text(page) == "T & U\nOne two three\nTi."
     plain = "<div><a>a</a><a>b</a></div><div>" + "".join(f"<p>{'word ' * 40}{i}</p>" for i in range(5)) + "</div>"
     assert main_text(plain).count("\n") == 4
+    # Wrappers with telling names, a form around the page, articles in two parts, and marked sections.
+    story = "".join(f"<p>{'word ' * 40}{i}</p>" for i in range(4))
+    for wrapper in ('div class="content has-sidebar"', 'div class="site no-footer"', "form"):
+        text = main_text(f"<{wrapper}><nav>Menu</nav><article>{story}<div class=share>Share</div></article><footer>End</footer></{wrapper.split()[0]}>")
+        assert text.count("\n") == 3 and "Share" not in text
+    assert main_text(f"<body><div>{story}</div><section>{story[: len(story) // 4]}</section></body>").count("\n") == 4
+    assert main_text(f"<![foo[x]]><![ ]><article>{story}</article><![").count("\n") == 3
     assert main_text(None) == main_text("") == main_text("<p></p>") == ""
 
 
