@@ -217,22 +217,24 @@ class Scorer:
 
 
 def fit_scorer(rows: list[np.ndarray], targets: np.ndarray, rounds: int = 60, rate: float = 0.3, decay: float = 1e-4) -> Scorer:
-    """Logistic regression towards posteriors (one column per kind), with a step size per feature."""
+    """Logistic regression towards posteriors (one column per kind), with a step size per feature. Takes the rows out of their list."""
     scorer = Scorer(np.zeros((len(KINDS), CELLS)), np.full(len(KINDS), -1.0))
     if not rows:
         return scorer
-    # Block by block: arrays as long as all texts of the sample would fill the driver's memory.
-    blocks = []
-    for start in range(0, len(rows), BLOCK):
-        own = rows[start : start + BLOCK]
-        blocks.append((start, len(own), np.concatenate(own), np.repeat(np.arange(len(own), dtype=np.int32), [len(r) for r in own]), np.concatenate([strengths(r) for r in own])))
+    # Block by block, in small types, and without the rows: arrays as long as all texts of the sample would fill the driver's memory.
+    n_rows, blocks = len(rows), []
+    while rows:
+        own = rows[-BLOCK:]
+        del rows[-BLOCK:]
+        owner = np.repeat(np.arange(len(own), dtype=np.int16), [len(r) for r in own])
+        blocks.append((len(rows), len(own), np.concatenate(own), owner, np.concatenate([strengths(r).astype(np.float32) for r in own])))
     for k in range(len(KINDS)):
         weights, squares, bias = np.zeros(CELLS), np.full(CELLS, 1e-8), -1.0
         for _ in range(rounds):
             slope, total = decay * weights, 0.0
             for start, n, cells, owner, values in blocks:
                 score = np.bincount(owner, weights=weights[cells] * values, minlength=n) + bias
-                error = (1 / (1 + np.exp(-np.clip(score, -50, 50))) - targets[start : start + n, k]) / len(rows)
+                error = (1 / (1 + np.exp(-np.clip(score, -50, 50))) - targets[start : start + n, k]) / n_rows
                 slope += np.bincount(cells, weights=error[owner] * values, minlength=CELLS)
                 total += error.sum()
             squares += slope**2
@@ -269,7 +271,9 @@ def classify(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "do
     sample = known.select("s.*", "__toxic").collect()
     abusive = [posteriors[1][r["abuse"]] if r["__toxic"] is None else r["__toxic"] for r in sample]
     targets = np.array([[posteriors[0][r["junk"]], a] for r, a in zip(sample, abusive)], float).reshape(-1, len(KINDS))
-    model = spark.sparkContext.broadcast(fit_scorer([np.frombuffer(r["features"], np.int32) for r in sample], targets))
+    rows = [np.frombuffer(r["features"], np.int32) for r in sample]
+    del sample
+    model = spark.sparkContext.broadcast(fit_scorer(rows, targets))
 
     @F.arrow_udf("struct<junk: double, abuse: double>")
     def score(texts: pa.Array) -> pa.Array:
