@@ -17,7 +17,8 @@ from ..operators import batches as B
 from ..operators import pages as P
 from ..session import prepare, run_dir
 from ..sinks.landing_area import read_landing, write_landing
-from ..sinks.trip_table import TripTable, path_exists
+from ..sinks.storage import path_exists
+from ..sinks.trip_table import TripTable
 from ..sources.landing import scan_landing
 from ..sources.tables import landing_files
 from ..sources.tables import pages as read_pages

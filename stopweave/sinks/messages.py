@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from .trip_table import path_exists
+from .storage import path_exists
 
 OUTBOX_SCHEMA = T.StructType(
     [

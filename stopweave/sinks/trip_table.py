@@ -4,7 +4,8 @@ Layout under the table folder:
 
 * ``rows/load_id=<id>/`` - parquet rows of one load (one backfill run or one
   stream micro-batch), each row tagged with its ``batch_id``;
-* ``ledger/`` - one row per committed (batch_id, load_id), with the time of the commit.
+* ``ledger/`` - one row per committed (batch_id, load_id), with the time of the commit;
+* ``rows_compacted/`` - the rows of many micro-batches in few files, once compacted.
 
 A load writes its rows first and then appends its ledger rows; the ledger
 append is the commit point. Readers only see loads that appear in the ledger,
@@ -28,6 +29,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .compaction import StreamFolder
+from .storage import path_exists
+
 LEDGER_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.StringType(), False),
@@ -39,13 +43,6 @@ LEDGER_SCHEMA = T.StructType(
 )
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 class TripTable:
     """Folder-backed trip table with a commit ledger."""
 
@@ -70,13 +67,18 @@ class TripTable:
         loads = self.ledger().select("batch_id", "load_id", since.alias("since"))
         return loads.where(F.col("since").isNull() | (F.col("load_id") >= F.col("since"))).select("batch_id", "load_id").distinct()
 
-    def _committed_rows(self) -> DataFrame:
+    def stored_rows(self) -> StreamFolder:
+        """Every row written, committed or not, with its ``batch_id`` and ``load_id``."""
         full = T.StructType([*self.schema.fields, T.StructField("batch_id", T.StringType()), T.StructField("load_id", T.StringType())])
-        if not path_exists(self.spark, self.rows_path):
-            return self.spark.createDataFrame([], full)
-        rows = self.spark.read.schema(full).parquet(self.rows_path)
+        return StreamFolder(self.spark, self.rows_path, full, "load_id")
+
+    def seen(self, rows: DataFrame) -> DataFrame:
+        """Of stored rows, those that readers see."""
         return rows.join(self.current(), ["batch_id", "load_id"], "left_semi")
 
+    def _committed_rows(self) -> DataFrame:
+        return self.seen(self.stored_rows().read())
+
     def read(self) -> DataFrame:
         """Committed rows (without the bookkeeping columns)."""
         return self._committed_rows().select(*[f.name for f in self.schema.fields])

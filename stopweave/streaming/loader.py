@@ -33,7 +33,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -41,7 +41,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ..config import MICRO_BATCH_SECONDS
 from ..functions.time import local_date, window_start
 from ..operators import batches as B
-from ..sinks.trip_table import TripTable, path_exists
+from ..sinks.compaction import EPOCH_DIGITS, StreamFolder
+from ..sinks.storage import names_in, path_exists
+from ..sinks.trip_table import TripTable
 from ..sources.messages import decode_messages, message_records
 
 STREAM_TRIP_SCHEMA = T.StructType(
@@ -108,6 +110,12 @@ def _replace_partition(df: DataFrame, path: str, *partition_cols: str) -> None:
     )
 
 
+def _one_file_per_window(rows: DataFrame) -> DataFrame:
+    """Give each receive window a partition of its own, and so a file, as when windows are loaded one by one."""
+    numbers = rows.select("batch_start").distinct().select("batch_start", (F.row_number().over(Window.orderBy("batch_start")) - 1).alias("number"))
+    return rows.join(numbers, "batch_start").repartitionById(max(1, numbers.count()), "number").select(rows.columns)
+
+
 def _window_id(window: Column) -> Column:
     """The trip table's name for a receive window; the same in every session time zone."""
     return F.unix_micros(window).cast("string")
@@ -125,9 +133,11 @@ def load_micro_batch(
     slot_seconds: int = MICRO_BATCH_SECONDS,
     after_table_write: Callable[[int], None] | None = None,
     drain: bool = False,
+    file_per_window: bool = False,
 ) -> None:
     """Load one micro-batch of deliveries (the ``foreachBatch`` body); with ``drain``, open windows too."""
     spark = batch.sparkSession
+    laid_out = _one_file_per_window if file_per_window else lambda rows: rows
     epoch = F.lit(f"{epoch_id:012d}")
     new = decode_messages(batch.select(*ENVELOPE, window_start(F.col("received_at"), slot_seconds).alias("batch_start"))).persist()
     held = _held_deliveries(spark, paths, epoch_id).persist()
@@ -139,13 +149,8 @@ def load_micro_batch(
                 held.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite").parquet(paths.held(epoch_id))
             return
         open_from = last if open_before is None else max(last, open_before)
-        _replace_partition(
-            new.where(~F.col("ok")).select(
-                "delivery_id", "message_id", "reason", "value", "received_at", "batch_start", epoch.alias("epoch")
-            ),
-            paths.dead_letters,
-            "epoch",
-        )
+        refused = new.where(~F.col("ok")).select("delivery_id", "message_id", "reason", "value", "received_at", "batch_start", epoch.alias("epoch"))
+        _replace_partition(laid_out(refused), paths.dead_letters, "epoch")
         _replace_partition(new.select(*ENVELOPE, "batch_start", "ok", epoch.alias("epoch")), paths.assignments, "epoch")
 
         waiting = held.select(*ENVELOPE, "batch_start")
@@ -157,13 +162,19 @@ def load_micro_batch(
         decoded.where(F.col("batch_start") >= open_from).select(
             *ENVELOPE, "batch_start", F.lit(open_from).alias("open_from"), F.lit(epoch_id).alias("epoch")
         ).write.mode("overwrite").parquet(paths.held(epoch_id))
-        _judge_windows(decoded if drain else decoded.where(F.col("batch_start") < open_from), epoch_id, paths, after_table_write)
+        _judge_windows(decoded if drain else decoded.where(F.col("batch_start") < open_from), epoch_id, paths, after_table_write, laid_out)
     finally:
         held.unpersist()
         new.unpersist()
 
 
-def _judge_windows(decoded: DataFrame, epoch_id: int, paths: LoaderPaths, after_table_write: Callable[[int], None] | None) -> None:
+def _judge_windows(
+    decoded: DataFrame,
+    epoch_id: int,
+    paths: LoaderPaths,
+    after_table_write: Callable[[int], None] | None,
+    laid_out: Callable[[DataFrame], DataFrame],
+) -> None:
     """Judge whole windows and write their trips, archive and reports."""
     spark = decoded.sparkSession
     epoch = F.lit(f"{epoch_id:012d}")
@@ -183,7 +194,7 @@ def _judge_windows(decoded: DataFrame, epoch_id: int, paths: LoaderPaths, after_
         counts.select("batch_start", F.current_timestamp().alias("started_at"), epoch.alias("epoch")).write.mode("append").parquet(paths.journal)
         windows = counts.select(_window_id(F.col("batch_start")).alias("batch_id"))
         rows = B.trip_rows(judged).withColumn("window", _window_id(F.col("batch_start")))
-        TripTable(spark, paths.trips, STREAM_TRIP_SCHEMA).write_load(rows, "window", f"{epoch_id:012d}", windows)
+        TripTable(spark, paths.trips, STREAM_TRIP_SCHEMA).write_load(laid_out(rows), "window", f"{epoch_id:012d}", windows)
         if after_table_write is not None:
             after_table_write(epoch_id)
 
@@ -204,7 +215,7 @@ def _judge_windows(decoded: DataFrame, epoch_id: int, paths: LoaderPaths, after_
             "extras",
             epoch.alias("epoch"),
         )
-        _replace_partition(archive, paths.archive, "archive_date", "epoch")
+        _replace_partition(laid_out(archive), paths.archive, "archive_date", "epoch")
 
         kept = judged.records.where("raw_kept").groupBy("batch_start").agg(ids_checksum(F.col("seq")).alias("kept_ids"))
         verdicts = judged.verdicts.select("batch_start", "kept", "accepted", "stored", "first_rule").join(kept, "batch_start")
@@ -237,17 +248,19 @@ def start_loader(
     drain: bool = False,
     slot_seconds: int = MICRO_BATCH_SECONDS,
     after_table_write: Callable[[int], None] | None = None,
+    file_per_window: bool = False,
 ) -> StreamingQuery:
     """Start the loader over a streaming DataFrame of deliveries.
 
     ``drain=False`` runs until stopped, triggering every ``slot_seconds``;
     ``drain=True`` loads everything received so far and stops. Both resume from
     the same checkpoint. A source may limit its micro-batches, so that a backlog
-    is loaded in parts.
+    is loaded in parts. With ``file_per_window``, a backlog leaves the same small files
+    as windows that are loaded as they arrive.
     """
     writer = (
         deliveries.writeStream.option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(lambda df, eid: load_micro_batch(df, eid, paths, slot_seconds, after_table_write, drain))
+        .foreachBatch(lambda df, eid: load_micro_batch(df, eid, paths, slot_seconds, after_table_write, drain, file_per_window))
     )
     if drain:
         writer = writer.trigger(availableNow=True)
@@ -286,8 +299,16 @@ def read_trips(spark: SparkSession, paths: LoaderPaths) -> DataFrame:
     return TripTable(spark, paths.trips, STREAM_TRIP_SCHEMA).read()
 
 
+def _dead_letters(spark: SparkSession, paths: LoaderPaths) -> StreamFolder:
+    return StreamFolder(spark, paths.dead_letters, DEAD_LETTER_SCHEMA, "epoch")
+
+
+def _archive(spark: SparkSession, paths: LoaderPaths) -> StreamFolder:
+    return StreamFolder(spark, paths.archive, ARCHIVE_SCHEMA, "epoch")
+
+
 def read_dead_letters(spark: SparkSession, paths: LoaderPaths) -> DataFrame:
-    return _read(spark, paths.dead_letters, DEAD_LETTER_SCHEMA).select("delivery_id", "message_id", "reason", "value")
+    return _dead_letters(spark, paths).read().select("delivery_id", "message_id", "reason", "value")
 
 
 def read_log(spark: SparkSession, paths: LoaderPaths) -> DataFrame:
@@ -320,7 +341,7 @@ def read_archive(spark: SparkSession, paths: LoaderPaths) -> DataFrame:
         "batch_start", "delivery_id", "archive_date", "trip_id", "route_number", "vehicle_number",
         "trip_number", "direction", "service_key", "ons", "offs", "train", "maximum_speed", "extras",
     ]
-    return _current(_read(spark, paths.archive, ARCHIVE_SCHEMA), paths).select(*cols)
+    return _current(_archive(spark, paths).read(), paths).select(*cols)
 
 
 def audit_loads(spark: SparkSession, paths: LoaderPaths) -> DataFrame:
@@ -344,3 +365,45 @@ def audit_loads(spark: SparkSession, paths: LoaderPaths) -> DataFrame:
         *[column.alias(name) for name, column in rows.items()],
         F.when(F.col("accepted") | F.col("accepted").isNull() & (F.col("table_rows") > 0), F.coalesce(right, F.lit(False))).alias("archived"),
     )
+
+
+def _outputs(spark: SparkSession, paths: LoaderPaths) -> dict[str, tuple[StreamFolder, str, str, Callable[[DataFrame], DataFrame]]]:
+    """Per output that compaction rewrites: its folder, the time that gives a row's day, its ID, and the rows that readers see."""
+    trips = TripTable(spark, paths.trips, STREAM_TRIP_SCHEMA)
+    return {
+        "trips": (trips.stored_rows(), "batch_start", "trip_id", trips.seen),
+        "archive": (_archive(spark, paths), "batch_start", "delivery_id", lambda rows: _current(rows, paths)),
+        "dead_letters": (_dead_letters(spark, paths), "received_at", "delivery_id", lambda rows: rows),
+    }
+
+
+def compact_outputs(spark: SparkSession, paths: LoaderPaths, before_commit: Callable[[str], None] = lambda output: None) -> None:
+    """Rewrite the small files of trips, archive and dead letters into few per day, while the loader and readers go on.
+
+    Takes the micro-batches that the stream's checkpoint has as ended, since those are never replayed. One
+    compaction may run at a time. If it stops half-way, the next one does what is left.
+    """
+    ended = [int(name) for name in names_in(spark, f"{paths.checkpoint}/commits") if name.isdigit()]
+    if not ended:
+        return
+    for output, (folder, received, row_id, seen) in _outputs(spark, paths).items():
+        folder.compact(f"{max(ended):0{EPOCH_DIGITS}d}", received, row_id, seen, lambda: before_commit(output))
+
+
+def compaction_report(spark: SparkSession, paths: LoaderPaths) -> DataFrame:
+    """Per output and day: rows that readers see, the files that the last compaction found, and the files there are now."""
+    reports = []
+    for output, (folder, received, _, seen) in _outputs(spark, paths).items():
+        rows = seen(folder.read()).groupBy(local_date(F.col(received)).alias("load_date")).agg(F.count(F.lit(1)).alias("rows"))
+        files = folder.files(received).groupBy("load_date").agg(F.count("file").alias("files_after"))
+        before = F.coalesce("files_before", "files_after").alias("files_before")
+        joined = rows.join(files, "load_date").join(folder.commits().select("load_date", "files_before"), "load_date", "left")
+        reports.append(joined.select(F.lit(output).alias("output"), "load_date", "rows", before, "files_after"))
+    return reports[0].unionByName(reports[1]).unionByName(reports[2])
+
+
+def replaced_files(spark: SparkSession, paths: LoaderPaths) -> DataFrame:
+    """Small files that compaction replaced. Once readers that began before it have ended, they can be removed."""
+    outputs = _outputs(spark, paths).items()
+    found = [folder.replaced_files().select(F.lit(output).alias("output"), "file") for output, (folder, *_) in outputs]
+    return found[0].unionByName(found[1]).unionByName(found[2])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..sinks.trip_table import path_exists
+from ..sinks.storage import path_exists
 
 COUNT_SCHEMA = "minute_start TIMESTAMP, message_id STRING, deliveries BIGINT, payload_bytes BIGINT, epoch BIGINT"
 
