@@ -4,7 +4,8 @@ NN-descent builds the graph. Vectors that fall into the same cells of random
 hyperplanes make a first guess. In each round, every vector then introduces its
 neighbours, and those it is a neighbour of, to each other: a join of neighbours
 of neighbours. Queries walk the graph greedily, from their best neighbours so far
-to the neighbours of those.
+along the links of those, in both directions. Both go on until they find hardly anything new,
+so larger tables get more rounds.
 """
 
 from __future__ import annotations
@@ -16,11 +17,14 @@ from pyspark.sql import functions as F
 
 from stopweave.session import checkpoint_root
 
-#: Neighbours kept per vector; of them, those that are introduced or walked to.
+#: Neighbours kept per vector; of them, those that are introduced to each other.
 NEIGHBOURS, CLOSE = 32, 14
 #: Random partitions for the first guess, and vectors in a cell of one.
 PARTITIONS, CELL = 16, 1500
-ROUNDS, HOPS = 2, 2
+#: Neighbours kept per query while it searches, and those that it goes on from in one step.
+BEAM, STEP = 128, 28
+#: Descent and search go on until at most this share of the nearest neighbours is new.
+DESCENT_SETTLED, SEARCH_SETTLED = 0.02, 0.003
 
 _FOUND = "id long, ids array<long>, scores array<double>"
 
@@ -127,10 +131,20 @@ def _introductions(graph: DataFrame, nodes: DataFrame) -> DataFrame:
     return guests.mapInArrow(introduce, _FOUND)
 
 
-def _walk(lists: DataFrame, graph: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One step of the search: the neighbours of each query's best neighbours, scored."""
-    near = lists.select("id", F.explode(F.slice("ids", 1, CLOSE)).alias("via"))
-    steps = graph.select(F.col("id").alias("via"), F.col("ids").alias("next"))
+def _paths(graph: DataFrame) -> DataFrame:
+    """Links of the graph in both directions (``via``, ``next``), since many vectors are in no other's list.
+
+    Of the vectors that have ``via`` in their lists, the nearest ones count.
+    """
+    links = graph.select("id", F.explode(F.arrays_zip("ids", "scores")).alias("to")).select("id", "to.ids", "to.scores")
+    order = F.row_number().over(Window.partitionBy("ids").orderBy(F.desc("scores"), "id"))
+    back = links.select("ids", "id", order.alias("n")).where(F.col("n") <= NEIGHBOURS).groupBy("ids").agg(F.collect_list("id").alias("back"))
+    both = graph.join(back.withColumnRenamed("ids", "to"), F.col("id") == F.col("to"), "left")
+    return both.select(F.col("id").alias("via"), F.array_union("ids", F.coalesce("back", F.array().cast("array<long>"))).alias("next"))
+
+
+def _walk(near: DataFrame, steps: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One step of the search: what the links from the vectors ``via`` lead each query to, scored."""
     reached = near.join(steps, "via").select("id", F.explode("next").alias("to")).where("id <> to").distinct()
 
     @F.arrow_udf("double")
@@ -141,6 +155,14 @@ def _walk(lists: DataFrame, graph: DataFrame, nodes: DataFrame) -> DataFrame:
     return scored.groupBy("id").agg(F.collect_list("to").alias("ids"), F.collect_list("score").alias("scores"))
 
 
+def _news(before: DataFrame, after: DataFrame, keep: int) -> float:
+    """The share of the ``keep`` nearest neighbours that a round found."""
+    lists = after.select("id", F.slice("ids", 1, keep).alias("ids")).join(before.select("id", F.col("ids").alias("old")), "id", "left")
+    known = F.size(F.array_intersect("ids", F.coalesce("old", F.array().cast("array<long>"))))
+    found, total = lists.agg(F.sum(F.size("ids") - known), F.sum(F.size("ids"))).first()
+    return found / total if total else 0.0
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest rows found for each query row: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -156,13 +178,21 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     nodes = copies.groupBy("v").agg(F.min("row").alias("id"), F.sort_array(F.collect_list("row")).alias("copies")).checkpoint()
     packed = nodes.select("id", "v")
     graph = _merged(_first_guess(packed, nodes.count())).checkpoint()
-    for _ in range(ROUNDS):
-        graph = _merged(graph.union(_introductions(graph, packed))).checkpoint()
+    news = 1.0
+    while news > DESCENT_SETTLED:
+        before, graph = graph, _merged(graph.union(_introductions(graph, packed))).checkpoint()
+        news = _news(before, graph, CLOSE)
 
     asked = rows.where("asks").select("row", "v").join(nodes.select("v", "id"), "v").select("row", "id")
     lists = graph.join(asked.select("id").distinct(), "id", "left_semi")
-    for _ in range(HOPS):
-        lists = _merged(lists.union(_walk(lists, graph, packed))).checkpoint()
+    paths, news = _paths(graph).checkpoint(), 1.0
+    walked = lists.select("id", F.array().cast("array<long>").alias("walked"))
+    while news > SEARCH_SETTLED:
+        # Each step goes on from the nearest vectors that no earlier one went on from.
+        steps = lists.join(walked, "id").select("id", "walked", F.slice(F.array_except("ids", "walked"), 1, STEP).alias("via")).checkpoint()
+        walked = steps.select("id", F.concat("walked", "via").alias("walked"))
+        before, lists = lists, _merged(lists.union(_walk(steps.select("id", F.explode("via").alias("via")), paths, packed)), BEAM).checkpoint()
+        news = _news(before, lists, k)
 
     @F.arrow_udf("double")
     def square(packed: pa.Array) -> pa.Array:
