@@ -139,6 +139,42 @@ def test_shared_passage_is_found_in_the_later_document(spark, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_every_repeated_stretch_of_fifty_words_is_found(spark):
+    pick = np.random.default_rng(5)
+    words = lambda n: [f"w{i}" for i in pick.integers(0, 3000, n)]
+    texts = []
+    for length in (50, 55, 70):
+        passage = words(length)
+        texts.append(words(90) + passage + words(90))
+        # Documents between quote only bits of the passage, some nearly all of it.
+        for bit in [10, 12, 30, 45, 49] * 4:
+            start = pick.integers(0, length - bit + 1)
+            texts.append(words(90) + passage[start : start + bit] + words(90))
+        texts.append(words(70) + passage + words(60))
+    texts.append(["same"] * 130)
+    texts.append(["same"] * 120)
+    seen, want = set(), []
+    for i, text in enumerate(texts):
+        own = [tuple(text[k : k + 50]) for k in range(len(text) - 49)]
+        want += [(i, k) for k, window in enumerate(own) if window in seen]
+        seen.update(own)
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = passages.repeated_passages(df).collect()
+    covered = lambda i, k: any(r["doc_id"] == i and r["start_word"] <= k and k + 50 <= r["end_word"] for r in rows)
+    assert want and all(covered(i, k) for i, k in want)
+    assert {r["doc_id"] for r in rows} == {i for i, _ in want}
+
+
+def test_passage_with_a_word_put_in_or_left_out_is_found(spark):
+    passage = [f"p{i}" for i in range(80)]
+    edited = [passage, passage[:40] + ["new"] + passage[40:], passage[:30] + passage[31:]]
+    texts = [" ".join([f"{c}{i}" for i in range(70)] + p + [f"{c}{i}z" for i in range(70)]) for c, p in zip("abc", edited)]
+    for later in (1, 2):
+        df = spark.createDataFrame([(0, texts[0]), (later, texts[later])], "doc_id long, text string")
+        (row,) = passages.repeated_passages(df).collect()
+        assert (row["doc_id"], row["start_word"], row["end_word"]) == (later, 70, 70 + len(edited[later])) and 0.8 <= row["similarity"] < 1
+
+
 def test_classifier_finds_junk_and_abuse(spark, empty):
     clean = [f"The river {w} flows past the old mill and the farmers of the valley bring their corn there every {w} autumn." for w in re.findall("w[0-9]+", LONG)[:200]]
     junk = [" ".join(x + "$$$" for x in t.split()) for t in clean[:20]] + [t.upper() for t in clean[20:40]]
