@@ -16,43 +16,62 @@ from pyspark.sql import functions as F
 from stopweave.llm.packed import deal, from_bytes, partitions_for, to_bytes
 from stopweave.llm.words import hash_windows, hash_words, spaced_words
 
-#: Longest n-grams. Two keep the count tables within about four times the input.
-ORDER = 2
+#: Longest n-grams.
+ORDER = 3
 #: The factor for each step back to a shorter n-gram.
 BACKOFF = 0.4
 #: Text bytes in a block of documents, which one task holds in memory.
 BLOCK_BYTES = 16_000_000
 
 
-def _ngrams(texts: list[str | None], order: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per n-gram length: hashes of all n-grams and the place of each one's text. Lengths never share a hash."""
+def _words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a block, and the place of each one's text."""
     words = [spaced_words(t) for t in texts]
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    hashes = hash_words([w for own in words for w in own])
-    owner = np.repeat(np.arange(len(words)), lengths)
-    out = []
-    for n in range(1, order + 1):
-        grams = hash_windows(hashes, n) + np.uint64(n)
-        whole = owner[: len(grams)] == owner[n - 1 :]
-        out.append((grams[whole], owner[: len(grams)][whole]))
-    return out
+    owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
+    return hash_words([w for own in words for w in own]), owner
 
 
-def _needs(texts: list[str | None], order: int, parts: int):
-    """The distinct n-grams of a block: sorted hashes with counts, and how they are dealt to partitions."""
-    grams = np.concatenate([g for g, _ in _ngrams(texts, order)])
-    distinct, counts = np.unique(grams, return_counts=True)
-    return distinct, counts, deal(distinct, parts)
+def _ngrams(words: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all n-grams that lie within a text, and where each one ends. Lengths never share a hash."""
+    ends = np.flatnonzero(owner[n - 1 :] == owner[: max(len(owner) - n + 1, 0)])
+    return hash_windows(words, n)[ends] + np.uint64(n), ends + n - 1
+
+
+def _small(counts: np.ndarray) -> bytes:
+    """Counts at a byte each; those of 255 or more follow in full."""
+    return counts.clip(max=255).astype(np.uint8).tobytes() + counts[counts >= 255].astype("<i8").tobytes()
+
+
+def _from_small(packed: bytes, size: int) -> np.ndarray:
+    counts = np.frombuffer(packed, np.uint8, size).astype(np.int64)
+    counts[counts == 255] = np.frombuffer(packed[size:], "<i8")
+    return counts
 
 
 def _total(table: pa.Table) -> pa.Table:
     """Of one hash partition: every block's n-grams with their counts over all blocks, in the order they came."""
     grams = [from_bytes(b) for b in table.column("grams").to_pylist()]
-    counts = np.concatenate([np.frombuffer(b, np.uint32) for b in table.column("counts").to_pylist()])
+    counts = np.concatenate([_from_small(b, len(g)) for b, g in zip(table.column("counts").to_pylist(), grams)])
     _, place = np.unique(np.concatenate(grams), return_inverse=True)
-    totals = np.bincount(place, weights=counts)[place].astype(np.uint32 if counts.sum(dtype=np.int64) < 1 << 32 else np.uint64)
+    totals = np.bincount(place, weights=counts)[place].astype(np.int64)
     split = np.split(totals, np.cumsum([len(g) for g in grams])[:-1])
-    return pa.table({"block": table.column("block"), "part": table.column("part"), "totals": pa.array([t.tobytes() for t in split], pa.binary())})
+    return table.select(["block", "part", "n"]).append_column("totals", pa.array([_small(t) for t in split], pa.binary()))
+
+
+def _in_other_texts(grams: np.ndarray, owner: np.ndarray, answers: dict[int, bytes], parts: int) -> np.ndarray:
+    """How often all other documents have each n-gram of a block."""
+    distinct, place = np.unique(grams, return_inverse=True)
+    by, at, _ = deal(distinct, parts)
+    corpus = np.empty(len(distinct), np.int64)
+    for part, packed in answers.items():
+        own = by[at[part] : at[part + 1]]
+        corpus[own] = _from_small(packed, len(own))
+    others = corpus[place] - 1
+    # An n-gram that occurs once in all is this one; the rest may occur in their own text again.
+    often = np.flatnonzero(others)
+    _, same, copies = np.unique(owner[often] * len(distinct) + place[often], return_inverse=True, return_counts=True)
+    others[often] -= copies[same] - 1
+    return others
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER) -> DataFrame:
@@ -72,48 +91,46 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
     def ask(table: pa.Table) -> pa.Table:
-        _, counts, (by, at, rest) = _needs(table.column("text").to_pylist(), order, parts)
-        counts = counts[by].astype(np.uint32)
-        full = [p for p in range(parts) if at[p + 1] > at[p]]
-        pack = lambda values, how: pa.array([how(values[at[p] : at[p + 1]]) for p in full], pa.binary())
-        block = table.column("block")[0].as_py()
-        return pa.table({"block": pa.array([block] * len(full), pa.int32()), "part": pa.array(full, pa.int32()), "grams": pack(rest, to_bytes), "counts": pack(counts, np.ndarray.tobytes)})
+        words, owner = _words(table.column("text").to_pylist())
+        rows = []
+        for n in range(1, order + 1):
+            distinct, counts = np.unique(_ngrams(words, owner, n)[0], return_counts=True)
+            by, at, rest = deal(distinct, parts)
+            counts = counts[by]
+            rows += [(p, n, to_bytes(rest[at[p] : at[p + 1]]), _small(counts[at[p] : at[p + 1]])) for p in range(parts) if at[p + 1] > at[p]]
+        part, n, grams, counts = zip(*rows) if rows else ((),) * 4
+        block = [table.column("block")[0].as_py()] * len(rows)
+        return pa.table([pa.array(block, pa.int32()), pa.array(part, pa.int32()), pa.array(n, pa.int32()), pa.array(grams, pa.binary()), pa.array(counts, pa.binary())], ["block", "part", "n", "grams", "counts"])
 
     totals = (
         dealt.groupBy("block")
-        .applyInArrow(ask, "block int, part int, grams binary, counts binary")
+        .applyInArrow(ask, "block int, part int, n int, grams binary, counts binary")
         .groupBy("part")
-        .applyInArrow(_total, "block int, part int, totals binary")
+        .applyInArrow(_total, "block int, part int, n int, totals binary")
     )
-    words_in_all = docs.select(F.sum(F.size(F.split(F.trim(text_col), "[ \\t-\\r]+"))).alias("n")).first()["n"] or 1
+    words_in_all = docs.select(F.sum(F.regexp_count(text_col, F.lit("[^ \\t-\\r]+"))).alias("n")).first()["n"] or 1
 
     def score(own: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = own.column("text").to_pylist()
-        distinct, _, (by, at, _) = _needs(texts, order, parts)
-        answer = dict(zip(answers.column("part").to_pylist(), answers.column("totals").to_pylist()))
-        corpus = np.empty(len(distinct), np.int64)
-        for part, packed in answer.items():
-            own_part = by[at[part] : at[part + 1]]
-            corpus[own_part] = np.frombuffer(packed, f"u{len(packed) // len(own_part)}")
-        n_words, sums = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-        for i, text in enumerate(texts):
-            found = _ngrams([text], order)
-            n = len(found[0][0])
-            if not n:
-                continue
-            others = []
-            for grams, _ in found:
-                _, place, counts = np.unique(grams, return_inverse=True, return_counts=True)
-                others.append(corpus[np.searchsorted(distinct, grams)] - counts[place])
-            best = np.log(np.maximum(others[0], 0.5) / words_in_all) + (order - 1) * np.log(BACKOFF)
-            for k in range(1, min(order, n)):
-                seen = others[k] > 0
-                share = np.log(others[k][seen] / others[k - 1][: len(others[k])][seen])
-                best[k:][seen] = share + (order - 1 - k) * np.log(BACKOFF)
-            # The first words have a shorter history to begin with, so no step back.
-            early = np.arange(min(order - 1, n))
-            best[early] -= (order - 1 - early) * np.log(BACKOFF)
-            n_words[i], sums[i] = n, best.sum()
+        words, owner = _words(own.column("text").to_pylist())
+        answer = [{} for _ in range(order + 1)]
+        for n, part, packed in zip(*(answers.column(c).to_pylist() for c in ("n", "part", "totals"))):
+            answer[n][part] = packed
+        # The score by the longest n-gram seen elsewhere, and how many steps longer ones could have been.
+        best, history, steps = np.empty(0), np.empty(0, np.int64), np.zeros(len(words), np.int64)
+        for n in range(1, order + 1):
+            grams, ends = _ngrams(words, owner, n)
+            others = np.zeros(len(words), np.int64)
+            others[ends] = _in_other_texts(grams, owner[ends], answer[n], parts)
+            if n == 1:
+                best = np.log(np.maximum(others, 0.5) / words_in_all)
+            else:
+                steps[ends] += 1
+                seen = np.flatnonzero(others)
+                best[seen], steps[seen] = np.log(others[seen] / history[seen - 1]), 0
+            history = others
+        best += steps * np.log(BACKOFF)
+        n_words = np.bincount(owner, minlength=own.num_rows)
+        sums = np.bincount(owner, weights=best, minlength=own.num_rows)
         mean = pa.array(np.divide(sums, n_words, out=np.zeros(len(sums)), where=n_words > 0), mask=n_words == 0)
         return pa.table({"id": own.column("id"), "n_words": n_words, "log_score": sums, "mean_log_score": mean})
 

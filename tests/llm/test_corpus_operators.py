@@ -130,6 +130,33 @@ def test_scores_leave_out_the_document_itself(docs, empty):
     assert lm_score.score_documents(empty).count() == 0
 
 
+def test_scores_match_plain_counting(spark):
+    pick = np.random.default_rng(3)
+    texts = [" ".join(pick.choice(list("abcdefgh"), pick.integers(0, 30))) for _ in range(60)] + [None, "", "\ta  b\n", "a " * 400, "A b c d", "a b c d"]
+    words = [(t or "").lower().split() for t in texts]
+    grams = lambda own: collections.Counter(tuple(own[i : i + n]) for n in (1, 2, 3) for i in range(len(own) - n + 1))
+    corpus = sum(map(grams, words), collections.Counter())
+    total = sum(map(len, words))
+
+    def score(own):
+        counts, found = grams(own), 0.0
+        others = lambda gram: corpus[gram] - counts[gram]
+        for i in range(len(own)):
+            longest = min(3, i + 1)
+            for n in range(longest, 0, -1):
+                gram = tuple(own[i - n + 1 : i + 1])
+                if n == 1 or others(gram):
+                    share = max(others(gram), 0.5) / total if n == 1 else others(gram) / others(gram[:-1])
+                    found += np.log(share) + (longest - n) * np.log(lm_score.BACKOFF)
+                    break
+        return found
+
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r for r in lm_score.score_documents(df).collect()}
+    assert {i: r["n_words"] for i, r in got.items()} == {i: len(w) for i, w in enumerate(words)}
+    assert all(abs(got[i]["log_score"] - score(w)) < 1e-6 for i, w in enumerate(words))
+
+
 def test_shared_passage_is_found_in_the_later_document(spark, empty):
     shared = " ".join(f"p{i}" for i in range(60))
     texts = [f"{' '.join(f'{c}{i}' for i in range(90))} {shared} {' '.join(f'{c}{i}z' for i in range(90))}" for c in "abc"]
