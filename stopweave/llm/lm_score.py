@@ -20,6 +20,8 @@ from stopweave.llm.words import hash_windows, hash_words, spaced_words
 ORDER = 3
 #: The factor for each step back to a shorter n-gram.
 BACKOFF = 0.4
+#: Text bytes whose n-grams of one length fill a hash partition.
+PART_BYTES = 20_000_000
 #: Text bytes in a block of documents, which one task holds in memory.
 BLOCK_BYTES = 16_000_000
 
@@ -38,18 +40,23 @@ def _ngrams(words: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, n
 
 
 def _small(counts: np.ndarray) -> bytes:
-    """Counts at a byte each; those of 255 or more follow in full."""
-    return counts.clip(max=255).astype(np.uint8).tobytes() + counts[counts >= 255].astype("<i8").tobytes()
+    """Counts of one or more: a bit each, then a byte for those over one, then those of 255 or more in full."""
+    more = counts[counts > 1]
+    return np.packbits(counts > 1).tobytes() + more.clip(max=255).astype(np.uint8).tobytes() + more[more >= 255].astype("<i8").tobytes()
 
 
 def _from_small(packed: bytes, size: int) -> np.ndarray:
-    counts = np.frombuffer(packed, np.uint8, size).astype(np.int64)
-    counts[counts == 255] = np.frombuffer(packed[size:], "<i8")
+    bits = -(-size // 8)
+    over_one = np.unpackbits(np.frombuffer(packed, np.uint8, bits), count=size).astype(bool)
+    more = np.frombuffer(packed, np.uint8, np.count_nonzero(over_one), bits).astype(np.int64)
+    more[more == 255] = np.frombuffer(packed[bits + len(more) :], "<i8")
+    counts = np.ones(size, np.int64)
+    counts[over_one] = more
     return counts
 
 
 def _total(table: pa.Table) -> pa.Table:
-    """Of one hash partition: every block's n-grams with their counts over all blocks, in the order they came."""
+    """Of one length and hash partition: every block's n-grams with their counts over all blocks, in the order they came."""
     grams = [from_bytes(b) for b in table.column("grams").to_pylist()]
     counts = np.concatenate([_from_small(b, len(g)) for b, g in zip(table.column("counts").to_pylist(), grams)])
     _, place = np.unique(np.concatenate(grams), return_inverse=True)
@@ -83,7 +90,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     counts as half an occurrence. Texts without words score 0, with a null mean.
     Repeated rows are separate documents. An empty table gives no rows.
     """
-    parts = partitions_for(docs, text_col)
+    parts = partitions_for(docs, text_col, PART_BYTES)
     blocks = partitions_for(docs, text_col, BLOCK_BYTES)
     # An id decides the block; rows that share one are told apart by their texts.
     dealt = docs.select(
@@ -105,7 +112,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     totals = (
         dealt.groupBy("block")
         .applyInArrow(ask, "block int, part int, n int, grams binary, counts binary")
-        .groupBy("part")
+        .groupBy("part", "n")
         .applyInArrow(_total, "block int, part int, n int, totals binary")
     )
     words_in_all = docs.select(F.sum(F.regexp_count(text_col, F.lit("[^ \\t-\\r]+"))).alias("n")).first()["n"] or 1
