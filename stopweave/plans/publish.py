@@ -15,11 +15,13 @@ from ..functions.time import local_date
 from ..operators import pages as P
 from ..session import prepare, run_dir
 from ..sinks.messages import read_messages, write_messages
+from ..sinks.storage import path_exists
 from ..sources.tables import pages as read_pages
 from ..streaming import loader as SL
 
-# Room for table indexes inside a delivery sequence number: page_id * SEQ_SPAN + table index.
+# Room for table indexes inside a delivery number: page number * SEQ_SPAN + table index.
 SEQ_SPAN = 1 << 20
+MAX_PAGE_ID = (1 << 63) // SEQ_SPAN - 1
 
 
 def encode_records(records: DataFrame) -> DataFrame:
@@ -27,12 +29,30 @@ def encode_records(records: DataFrame) -> DataFrame:
     return records.withColumn("value", F.to_json("fields").cast("binary"))
 
 
-def outbox(pages: DataFrame) -> DataFrame:
-    """Messages for every record of pages passing the lenient screen."""
+def _page_numbers(pages: DataFrame, first: int) -> DataFrame:
+    """``page_id`` with its place in the order of page IDs, from ``first``."""
+    ordered = pages.select("page_id").where(F.col("page_id").isNotNull()).distinct().sort("page_id")
+    numbered = ordered.rdd.zipWithIndex().map(lambda found: (found[0][0], first + found[1]))
+    return pages.sparkSession.createDataFrame(numbered, "page_id long, page_number long")
+
+
+def outbox(pages: DataFrame, message_path: str) -> DataFrame:
+    """Messages for every record of pages passing the lenient screen.
+
+    Delivery numbers follow the order of page IDs and table indexes. If page IDs leave no
+    room for a table index in 64 bits, the pages are numbered, after those in the message folder.
+    """
     records = P.page_records(P.lenient_pages(pages), screened=True)
+    known = [page_id for page_id in pages.agg(F.min("page_id"), F.max("page_id")).first() if page_id is not None]
+    if any(abs(page_id) >= MAX_PAGE_ID for page_id in known):
+        spark = pages.sparkSession
+        last = read_messages(spark, message_path).agg(F.max("delivery_id")).first()[0] if path_exists(spark, message_path) else None
+        records = records.join(_page_numbers(pages, 0 if last is None else last // SEQ_SPAN + 1), "page_id", "left")
+    else:
+        records = records.withColumn("page_number", F.col("page_id"))
     encoded = encode_records(records)
     return encoded.select(
-        (F.col("page_id") * F.lit(SEQ_SPAN) + F.col("seq")).alias("delivery_id"),
+        (F.col("page_number") * F.lit(SEQ_SPAN) + F.col("seq")).alias("delivery_id"),
         F.format_string("%d-%d", F.col("page_id"), F.col("seq")).alias("message_id"),
         F.col("vehicle_id").alias("key"),
         "value",
@@ -45,8 +65,7 @@ def outbox(pages: DataFrame) -> DataFrame:
 
 def publish(pages: DataFrame, message_path: str, report_path: str | None = None) -> None:
     """Write every message; optionally report messages per vehicle (and in total)."""
-    messages = outbox(pages)
-    write_messages(messages, message_path)
+    write_messages(outbox(pages, message_path), message_path)
     if report_path:
         sent, count = read_messages(pages.sparkSession, message_path), F.count(F.lit(1)).alias("messages")
         sent.groupBy("key").agg(count).write.mode("overwrite").parquet(f"{report_path}/messages_per_vehicle")
@@ -103,7 +122,7 @@ def message_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages written to the message folder and read back through the stream source."""
     prepare(spark)
     out = run_dir(spark, "message_sink")
-    write_messages(outbox(read_pages(spark, tables_dir)), f"{out}/messages")
+    write_messages(outbox(read_pages(spark, tables_dir), f"{out}/messages"), f"{out}/messages")
     stream = read_messages(spark, f"{out}/messages", stream=True)
     query = (
         stream.select("page_id", "seq", "value")
@@ -125,7 +144,7 @@ def publish_and_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     prepare(spark)
     out = run_dir(spark, "publish_and_stream_load")
-    write_messages(outbox(read_pages(spark, tables_dir)), f"{out}/messages")
+    write_messages(outbox(read_pages(spark, tables_dir), f"{out}/messages"), f"{out}/messages")
     paths = SL.LoaderPaths(f"{out}/loader")
     deliveries = read_messages(spark, f"{out}/messages", stream=True).drop("page_id", "seq")
     SL.start_loader(deliveries, paths, drain=True).awaitTermination()
