@@ -7,6 +7,9 @@ Pages are parsed where they lie; what is shuffled is a trip's few fields per sto
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -144,7 +147,8 @@ def headway_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         _location(F.col("location_id")).alias("location_id"),
         number_value(F.col("arrive_time")).alias("time"),
     )
-    visits = typed.dropna(subset=[*place, "time"]).groupBy(*place, "trip_id").agg(F.min("time").alias("time"))
+    valid = reduce(and_, [F.col(name).isNotNull() for name in (*place, "time")])
+    visits = keep_rows(typed, valid).groupBy(*place, "trip_id").agg(F.min("time").alias("time"))
     headway = F.col("time") - F.lag("time").over(Window.partitionBy(*place).orderBy("time"))
     gaps = visits.select(*place, headway.alias("headway")).where(F.col("headway").isNotNull())
     total = F.sum("headway")
