@@ -4,7 +4,7 @@ import pytest
 
 from stopweave.functions.numbers import key_value, number_value
 from stopweave.functions.text import html_text, ustrip
-from stopweave.plans import ridership
+from stopweave.plans import pages, ridership
 from test_ridership import write_pages
 
 
@@ -17,6 +17,11 @@ def test_headways_read_each_value_once(spark, tmp_path):
     assert not [line for line in plan if "Filter" in line and "RLIKE" in line]
 
 
+def test_table_list_builds_no_records(spark, tmp_path):
+    plan = _plan(pages.html_tables(spark, write_pages(spark, tmp_path)))
+    assert not [line for line in plan if "map_from_arrays" in line]
+
+
 @pytest.mark.parametrize(
     ("raw", "text", "number", "key"),
     [
