@@ -87,10 +87,10 @@ def publish_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     pass over the pages, so the totals are the sums of their rows.
     """
     prepare(spark)
-    pages = read_pages(spark, tables_dir)
+    pages = P.with_irregular(read_pages(spark, tables_dir))
     answered = F.col("status").isNotNull() & (F.col("status") != 404) & F.col("body").rlike(r"(?U)\S")
     screen = (
-        F.when(F.col("status").isNull(), "no_response").when(~F.coalesce(answered, F.lit(False)), "refused").when(~P.has_table(F.col("body")), "no_table")
+        F.when(F.col("status").isNull(), "no_response").when(~F.coalesce(answered, F.lit(False)), "refused").when(~P.has_table(F.col("body"), F.col("irregular")), "no_table")
     )
     screened = pages.withColumn("screen", screen).withColumn("body", F.when(F.col("screen").isNull(), F.col("body")))
     outcome = F.coalesce(

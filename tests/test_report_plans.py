@@ -4,7 +4,9 @@ import pytest
 
 from stopweave.functions.numbers import key_value, number_value
 from stopweave.functions.text import html_text, ustrip
-from stopweave.plans import pages, ridership
+from stopweave.operators.pages import lenient_pages, page_records
+from stopweave.plans import pages, publish, ridership
+from stopweave.sources.tables import pages as read_pages
 from test_ridership import write_pages
 
 
@@ -22,6 +24,13 @@ def test_table_list_builds_no_records(spark, tmp_path):
     assert not [line for line in plan if "map_from_arrays" in line]
 
 
+def test_published_pages_are_searched_for_irregular_markup_once(spark, tmp_path):
+    tables = write_pages(spark, tmp_path)
+    records = page_records(lenient_pages(read_pages(spark, tables)), screened=True)
+    for published in (records, publish.publish_report(spark, tables)):
+        assert len([line for line in _plan(published) if "ArrowEvalPython" in line]) == 1
+
+
 @pytest.mark.parametrize(
     ("raw", "text", "number", "key"),
     [
