@@ -2,7 +2,7 @@
 
 Requests are a DataFrame (one row per roster vehicle); they are dealt over
 ``partitions`` tasks and each task calls the transport for its rows inside a
-``mapInPandas`` worker, so the partition count caps the number of concurrent
+``mapInArrow`` worker, so the partition count caps the number of concurrent
 requests against the endpoint. Transport failures never fail the job: they are
 stored as a response with no status and the error text.
 
@@ -23,6 +23,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,9 @@ RESPONSE_SCHEMA = (
     "vehicle_id STRING, url STRING, requested_at TIMESTAMP, status INT, body STRING, error STRING"
 )
 
+#: Responses that a task holds before it hands them on; a page can have many megabytes.
+PAGES_AT_ONCE = 16
+
 Transport = Callable[[pd.DataFrame], list[tuple[int | None, str | None, str | None]]]
 
 
@@ -65,22 +69,23 @@ def fetch_pages(
     call = transport or http_transport()
     with_url = requests.withColumn("url", F.format_string(url_template, F.col("vehicle_id")))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch.slice(i, PAGES_AT_ONCE) for batch in batches for i in range(0, batch.num_rows, PAGES_AT_ONCE)):
             started = _dt.datetime.now(_dt.timezone.utc)
-            answers = call(batch)
-            yield pd.DataFrame(
-                {
-                    "vehicle_id": batch["vehicle_id"].astype(object),
-                    "url": batch["url"].astype(object),
-                    "requested_at": pd.Series([started] * len(batch), dtype="datetime64[us, UTC]"),
-                    "status": pd.array([a[0] for a in answers], dtype="Int32"),
-                    "body": [a[1].strip() if a[1] is not None else None for a in answers],
-                    "error": [a[2] for a in answers],
-                }
+            answers = call(part.to_pandas())
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.column("vehicle_id"),
+                    part.column("url"),
+                    pa.array([started] * len(answers), pa.timestamp("us", "UTC")),
+                    pa.array([a[0] for a in answers], pa.int32()),
+                    pa.array([a[1].strip() if a[1] is not None else None for a in answers], pa.string()),
+                    pa.array([a[2] for a in answers], pa.string()),
+                ],
+                names=["vehicle_id", "url", "requested_at", "status", "body", "error"],
             )
 
-    return with_url.repartition(partitions).mapInPandas(run, RESPONSE_SCHEMA)
+    return with_url.repartition(partitions).mapInArrow(run, RESPONSE_SCHEMA)
 
 
 def fetch_to_table(spark: SparkSession, requests: DataFrame, path: str, **kwargs) -> DataFrame:
