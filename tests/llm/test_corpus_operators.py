@@ -4,9 +4,11 @@ import collections
 import os
 import re
 import string
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -265,3 +267,23 @@ def test_stages_keep_columns_that_operators_also_use(spark, docs, tmp_path):
     same = docs.withColumn("hits", F.lit(1))
     assert line_dedup.apply_bitmaps(same, line_dedup.keep_bitmaps(same.select("doc_id", "text"))).select("keep").distinct().count() == 1
     assert decontaminate.mark_contamination(same, items).count() == len(TEXTS)
+
+
+def test_packing_windows_takes_little_memory_besides_the_texts():
+    class Texts:
+        """Gives the packing step itself, to run it here."""
+
+        def mapInArrow(self, pack, schema):
+            return pack
+
+    words = np.random.default_rng(1).integers(0, 100_000, (1500, 600)).astype(str)
+    batch = pa.RecordBatch.from_pydict({"id": range(len(words)), "text": [" ".join(w) for w in words]})
+    pack = passages._packed_windows(Texts(), 8)
+    tracemalloc.start()
+    try:
+        packed = sum(len(part) for part in pack([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert packed >= 8
+    assert peak < 6 * batch.nbytes
